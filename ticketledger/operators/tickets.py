@@ -138,6 +138,17 @@ def barcode_lists_by_order(barcodes: DataFrame, by: Sequence[str] = ()) -> DataF
                     F.coalesce("n_entries", F.lit(0)).cast("bigint").alias("n_entries")))
 
 
+def render_lists(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lists from pre-counted items (keys, barcode, copies): '[a, b]' ascending, copies repeated."""
+    keys = list(keys)
+    valued = items.select(*keys, F.shiftright("barcode", LIST_CHUNK_BITS).alias("_chunk"),
+                          F.col("barcode").alias("_pos"), "barcode", "copies")
+    chunks = _sorted_chunks(valued, keys)
+    pieces = chunks.select(*keys, "_chunk", _expanded("_items", F.lit(1)).alias("_values")).select(
+        *keys, "_chunk", _chunk_text(F.col("_values")).alias("_text"), F.size("_values").alias("_n"))
+    return _assemble(pieces, keys)
+
+
 def order_barcode_arrays(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Same groups as order_barcode_lists, with the list as an array of barcodes."""
     lists = order_barcode_lists(orders, barcodes, by)
