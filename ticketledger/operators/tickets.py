@@ -149,14 +149,6 @@ def render_lists(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _assemble(pieces, keys)
 
 
-def order_barcode_arrays(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Same groups as order_barcode_lists, with the list as an array of barcodes."""
-    lists = order_barcode_lists(orders, barcodes, by)
-    inner = F.regexp_extract("barcodes", r"^\[(.*)\]$", 1)
-    return lists.select(*_by(by), "customer_id", "order_id",
-                        F.split(inner, ", ").cast("array<bigint>").alias("barcodes"))
-
-
 def customer_ticket_counts(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(customer_id, total_barcodes): tickets per customer; customers without tickets are absent."""
     keys = [*_by(by), "order_id"]
