@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from ticketledger.operators.reports import DOUBLE_SOLD, ORPHAN, SOLD, SOLD_AND_UNUSED, UNUSED, order_keys
 from ticketledger.operators.tickets import order_owners, render_lists
+from ticketledger.session import ensure_checkpoint_dir
 from ticketledger.sources.tables import BARCODES, SCHEMAS
 from ticketledger.streaming.upserts import UpsertTable
 
@@ -71,10 +72,21 @@ def stream_unused_barcodes_count(spark: SparkSession, source_dir: str, work_dir:
         F.max("unused_barcodes").alias("unused_barcodes"))
 
 
+def static_side(df: DataFrame) -> DataFrame:
+    """Materialize a static table once for a stream's lifetime.
+
+    A stream-static join re-evaluates the static plan in every micro-batch;
+    a reliable checkpoint in the shared folder computes it once and survives
+    the loss of executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _tickets_stream(spark: SparkSession, source_dir: str, orders: DataFrame, files_per_trigger: int) -> DataFrame:
     rows = barcode_stream(spark, source_dir, files_per_trigger).where(
         F.col("order_id").isNotNull() & F.col("barcode").isNotNull())
-    return rows.join(order_owners(orders), "order_id")
+    return rows.join(static_side(order_owners(orders)), "order_id")
 
 
 def stream_customer_ticket_counts(spark: SparkSession, source_dir: str, orders: DataFrame, work_dir: str,
@@ -142,7 +154,8 @@ def stream_barcode_status_merge(spark: SparkSession, source_dir: str, orders: Da
                         _schema("barcode BIGINT, order_id BIGINT, n BIGINT"))
     status = UpsertTable(f"{work_dir}/barcode_status", ["barcode"],
                          _schema("barcode BIGINT, n_rows BIGINT, n_orders BIGINT, status STRING"))
-    known = order_keys(orders).select(F.col("order_id").alias("_some_order"), F.lit(True).alias("_known"))
+    known = static_side(order_keys(orders).select(F.col("order_id").alias("_some_order"),
+                                                  F.lit(True).alias("_known")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
