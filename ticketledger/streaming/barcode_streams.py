@@ -101,30 +101,47 @@ def stream_customer_ticket_counts(spark: SparkSession, source_dir: str, orders:
     return table.read(spark)
 
 
+LIST_KEYS = ["customer_id", "order_id"]
+
+
+def _list_tables(work_dir: str) -> tuple[UpsertTable, UpsertTable]:
+    counts = UpsertTable(f"{work_dir}/order_barcode_counts", [*LIST_KEYS, "barcode"],
+                         _schema("customer_id BIGINT, order_id BIGINT, barcode BIGINT, copies BIGINT"))
+    lists = UpsertTable(f"{work_dir}/order_barcode_lists", LIST_KEYS,
+                        _schema("customer_id BIGINT, order_id BIGINT, barcodes STRING"))
+    return counts, lists
+
+
 def stream_order_barcode_lists(spark: SparkSession, source_dir: str, orders: DataFrame, work_dir: str,
                                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Each order's barcode list kept current as barcodes arrive.
 
     The state store keeps a running count per (customer_id, order_id,
-    barcode); each micro-batch upserts the changed counts, and the lists are
-    rendered from that table, one row per (customer_id, order_id).
+    barcode). Each micro-batch upserts the changed counts, re-renders the
+    lists of the (customer_id, order_id) pairs it touched and upserts them
+    into the result table keyed by customer_id and order_id.
     """
-    table = UpsertTable(f"{work_dir}/order_barcode_counts", ["customer_id", "order_id", "barcode"],
-                        _schema("customer_id BIGINT, order_id BIGINT, barcode BIGINT, copies BIGINT"))
+    counts_table, lists_table = _list_tables(work_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            counts_table.upsert(batch, batch_id)
+            current = counts_table.read_keys(batch.sparkSession, batch, on=LIST_KEYS)
+            lists_table.upsert(render_lists(current, LIST_KEYS), batch_id)
+        finally:
+            batch.unpersist()
+
     counts = (_tickets_stream(spark, source_dir, orders, files_per_trigger)
-              .groupBy("customer_id", "order_id", "barcode")
+              .groupBy(*LIST_KEYS, "barcode")
               .agg(F.sum("owner_copies").cast("bigint").alias("copies")))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upserting(table)), work_dir,
-         "order_barcode_counts")
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge), work_dir, "order_barcode_lists")
     return current_order_lists(spark, work_dir)
 
 
 def current_order_lists(spark: SparkSession, work_dir: str) -> DataFrame:
     """The order barcode lists as of the last completed micro-batch."""
-    table = UpsertTable(f"{work_dir}/order_barcode_counts", ["customer_id", "order_id", "barcode"],
-                        _schema("customer_id BIGINT, order_id BIGINT, barcode BIGINT, copies BIGINT"))
-    return render_lists(table.read(spark), ["customer_id", "order_id"]).select(
-        "customer_id", "order_id", "barcodes")
+    return _list_tables(work_dir)[1].read(spark)
 
 
 def stream_duplicate_barcode_alerts(spark: SparkSession, source_dir: str, work_dir: str,
@@ -161,8 +178,7 @@ def stream_barcode_status_merge(spark: SparkSession, source_dir: str, orders: Da
         batch.persist()
         try:
             usage.upsert(batch, batch_id)
-            touched = usage.read(batch.sparkSession).join(batch.select("barcode").distinct(), "barcode",
-                                                          "left_semi")
+            touched = usage.read_keys(batch.sparkSession, batch, on=["barcode"])
             status.upsert(_status_of(touched, known), batch_id)
         finally:
             batch.unpersist()
