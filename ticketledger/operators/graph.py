@@ -5,9 +5,13 @@ Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond", SoCC 2014) rewrites the edge set until every component is a star
 around its least node; it needs O(log^2 n) rounds. Each round is two
 grouped minimums (combined map-side, so a hub node with many edges costs
-one row per task) and two joins. The edge set is checkpointed to the
-session's shared checkpoint folder every round, which cuts the lineage and
-lets a lost executor's work be recomputed from the last round only.
+one row per task) and two joins that spread a hub's edges over salts.
+
+Each half-round writes its edge set as a Parquet table under the session's
+shared checkpoint folder and reads it back. That cuts the lineage, lets a
+lost executor's work be recomputed from the last table only, and gives the
+optimizer the table's real size (a checkpointed plan would carry forward the
+estimate of its joins, which grows with every round).
 """
 
 from __future__ import annotations
@@ -15,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketledger.session import ensure_checkpoint_dir
+import uuid
+
+from ticketledger.operators.skew import skew_join
+from ticketledger.session import shared_base
 
 MAX_ROUNDS = 200
 
@@ -32,7 +39,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     least = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (sym.where(F.col("v") > F.col("u")).join(least, "u")
+    return (skew_join(sym.where(F.col("v") > F.col("u")), least, ["u"], "inner")
             .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
             .distinct())
 
@@ -40,7 +47,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the least of them."""
     least = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = (e.join(least, "hi").where(F.col("lo") != F.col("m"))
+    moved = (skew_join(e, least, ["hi"], "inner").where(F.col("lo") != F.col("m"))
              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
     return moved.unionByName(least.select("hi", F.col("m").alias("lo"))).distinct()
 
@@ -48,15 +55,30 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when no edge points at a node that itself points further down."""
     inner = e.select(F.col("hi").alias("lo")).distinct()
-    return e.join(inner, "lo", "left_semi").isEmpty()
+    return skew_join(e, inner, ["lo"], "left_semi").isEmpty()
+
+
+class _RoundTables:
+    """Writes each round's edges to a fresh folder of the shared checkpoint area."""
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.base = f"{shared_base(spark)}/components/{uuid.uuid4().hex}"
+        self.n = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/{self.n:04d}"
+        self.n += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node on an edge; component is the least node id of its component."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = _canonical(edges, a, b).checkpoint()
+    rounds = _RoundTables(edges.sparkSession)
+    e = rounds.save(_canonical(edges, a, b))
     for _ in range(MAX_ROUNDS):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = rounds.save(_small_star(rounds.save(_large_star(e))))
         if _is_star_forest(e):
             break
     else:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketledger.operators.graph import component_sizes, connected_components
+from ticketledger.operators.skew import skew_join
 
 
 def _star_edges(pairs: DataFrame, group: str, member: str) -> DataFrame:
     """Link each member of a group to the group's least member; groups of one give no edge."""
     least = pairs.groupBy(group).agg(F.min(member).alias("_least"), F.count(F.lit(1)).alias("_n"))
     hubs = least.where(F.col("_n") >= 2).select(group, "_least")
-    return (pairs.join(hubs, group).where(F.col(member) != F.col("_least"))
+    return (skew_join(pairs, hubs, [group], "inner").where(F.col(member) != F.col("_least"))
             .select(F.col(member).alias("a"), F.col("_least").alias("b")))
 
 
@@ -55,7 +56,7 @@ def customer_links_via_barcodes(barcodes: DataFrame, orders: DataFrame) -> DataF
     owners = (orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
               .select("order_id", "customer_id").distinct())
     by_order = _star_edges(owners, "order_id", "customer_id")
-    barcode_customers = (shared_barcode_pairs(barcodes).join(owners, "order_id")
+    barcode_customers = (skew_join(shared_barcode_pairs(barcodes), owners, ["order_id"], "inner")
                          .select("barcode", "customer_id").distinct())
     by_barcode = _star_edges(barcode_customers, "barcode", "customer_id")
     edges = by_order.unionByName(by_barcode)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketledger.functions.formatting import list_text
+from ticketledger.operators.skew import skew_join
 
 # Lists are built from barcode value ranges of 2**LIST_CHUNK_BITS values. A range holds at
 # most this many distinct barcodes, so no task ever sorts more than that for
@@ -110,7 +111,7 @@ def order_barcode_lists(orders: DataFrame, barcodes: DataFrame, by: Sequence[str
     items = _position_items(barcodes, by, order_by) if order_by else _value_items(barcodes, by)
     chunks = _sorted_chunks(items, keys)
     owners = order_owners(orders, by)
-    pieces = (chunks.join(owners, keys)
+    pieces = (skew_join(chunks, owners, keys, "inner")
               .select(*_by(by), "customer_id", "order_id", "_chunk",
                       _expanded("_items", F.col("owner_copies")).alias("_values"))
               .select(*_by(by), "customer_id", "order_id", "_chunk",
@@ -152,7 +153,7 @@ def render_lists(items: DataFrame, keys: Sequence[str]) -> DataFrame:
 def customer_ticket_counts(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(customer_id, total_barcodes): tickets per customer; customers without tickets are absent."""
     keys = [*_by(by), "order_id"]
-    credited = order_owners(orders, by).join(tickets_per_order(barcodes, by), keys)
+    credited = skew_join(order_owners(orders, by), tickets_per_order(barcodes, by), keys, "inner")
     return (credited.groupBy(*_by(by), "customer_id")
             .agg(F.sum(F.col("owner_copies") * F.col("tickets")).cast("bigint").alias("total_barcodes")))
 
