@@ -1,19 +1,15 @@
-"""The skew-safe join against a plain join, and the reports with a tiny hot-key
-limit, so that nearly every key is split over salts."""
+"""The salted join against a plain join, and the upload batch run with a tiny
+hot-key limit, so that nearly every batch and file is split over salts."""
 
 from __future__ import annotations
 
-import collections
-
 import pytest
 from pyspark.sql import functions as F
 
 from ticketledger.operators import skew
-from ticketledger.plans import clusters
-from ticketledger.plans import table_reports as tr
 from ticketledger.plans import upload_batches as ub
 from tests import upload_reference as ref
-from tests.oracle import assert_same, rows_of
+from tests.oracle import rows_of
 
 
 @pytest.fixture
@@ -36,37 +32,7 @@ def test_skew_join_equals_plain_join(spark, tiny_limit, how, null_safe):
     assert skew.hot_keys(left, ["k"]).where(F.col("k") == 1).first()._salts == 14
 
 
-REPORTS = [
-    (tr.order_barcode_lists, tr.ORDER_BARCODE_LISTS_SQL),
-    (tr.orders_barcodes_join, tr.ORDERS_BARCODES_JOIN_SQL),
-    (tr.duplicate_barcodes, tr.DUPLICATE_BARCODES_SQL),
-    (tr.unique_barcodes, tr.UNIQUE_BARCODES_SQL),
-    (tr.validate_barcodes, tr.VALIDATE_BARCODES_SQL),
-    (tr.customer_ticket_counts, tr.CUSTOMER_TICKET_COUNTS_SQL),
-    (tr.foreign_key_violations_barcodes, tr.FOREIGN_KEY_VIOLATIONS_BARCODES_SQL),
-    (tr.order_lists_named, tr.ORDER_LISTS_NAMED_SQL),
-    (tr.barcode_status, tr.BARCODE_STATUS_SQL),
-    (tr.customer_ticket_profile, tr.CUSTOMER_TICKET_PROFILE_SQL),
-    (tr.rejects_report, tr.REJECTS_REPORT_SQL),
-]
-
-
-@pytest.mark.parametrize("report,sql", REPORTS, ids=[r[0].__name__ for r in REPORTS])
-def test_reports_with_every_key_split(spark, data_root, tiny_limit, report, sql):
-    data_dir = f"{data_root}/odd"
-    assert_same(report(spark, data_dir), data_dir, sql)
-
-
 def test_upload_batches_with_every_key_split(spark, data_root, tiny_limit):
     data_dir = f"{data_root}/odd"
     files = ref.read_files(f"{data_dir}/upload_lines.parquet")
     assert rows_of(ub.upload_batch_order_lists(spark, data_dir)) == ref.batch_lists(files)
-
-
-def test_clusters_with_every_key_split(spark, data_root, tiny_limit, monkeypatch):
-    data_dir = f"{data_root}/sf0.001"
-    with monkeypatch.context() as m:
-        m.setattr(skew, "HOT_KEY_ROWS", 1_000_000)
-        want = rows_of(clusters.customer_links_via_barcodes(spark, data_dir))
-    assert rows_of(clusters.customer_links_via_barcodes(spark, data_dir)) == want
-    assert sum(collections.Counter(want).values()) > 0

@@ -9,6 +9,13 @@ random and its right rows are copied once per salt, so each salt joins a
 bounded slice and every left row still meets all right rows of its key.
 Keys below the limit take salt 0 and join as usual.
 
+Adaptive execution already splits a skewed partition on the kept side of a
+join, but only when the split does not break a partitioning that later
+steps rely on. A join on the batch or file of an upload is followed by
+aggregations on (batch, ...) that inherit its partitioning, so without
+salting a huge batch would stay in one task for all of them; salting puts
+(key, salt) in the partitioning and forces a fresh shuffle after the join.
+
 The table of hot keys is broadcast. Its size is bounded by construction:
 each hot key holds more than HOT_KEY_ROWS left rows, so there are at most
 (left rows / HOT_KEY_ROWS) of them, a few thousand for a trillion rows.
