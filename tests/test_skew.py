@@ -1,5 +1,5 @@
-"""The salted join against a plain join, and the upload batch run with a tiny
-hot-key limit, so that nearly every batch and file is split over salts."""
+"""The salted join against a plain join, and the reports that use it with a
+tiny hot-key limit, so that nearly every key is split over salts."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketledger.operators import skew
+from ticketledger.plans import clusters
+from ticketledger.plans import table_reports as tr
 from ticketledger.plans import upload_batches as ub
 from tests import upload_reference as ref
-from tests.oracle import rows_of
+from tests.oracle import assert_same, rows_of
 
 
 @pytest.fixture
@@ -36,3 +38,30 @@ def test_upload_batches_with_every_key_split(spark, data_root, tiny_limit):
     data_dir = f"{data_root}/odd"
     files = ref.read_files(f"{data_dir}/upload_lines.parquet")
     assert rows_of(ub.upload_batch_order_lists(spark, data_dir)) == ref.batch_lists(files)
+
+
+REPORTS = [
+    (tr.duplicate_barcodes, tr.DUPLICATE_BARCODES_SQL),
+    (tr.unique_barcodes, tr.UNIQUE_BARCODES_SQL),
+    (tr.validate_barcodes, tr.VALIDATE_BARCODES_SQL),
+    (tr.foreign_key_violations_barcodes, tr.FOREIGN_KEY_VIOLATIONS_BARCODES_SQL),
+    (tr.foreign_key_violations_orders, tr.FOREIGN_KEY_VIOLATIONS_ORDERS_SQL),
+    (tr.barcode_status, tr.BARCODE_STATUS_SQL),
+    (tr.order_lists_named, tr.ORDER_LISTS_NAMED_SQL),
+    (tr.customer_ticket_profile, tr.CUSTOMER_TICKET_PROFILE_SQL),
+    (tr.top_n_customers, tr.TOP_N_CUSTOMERS_SQL),
+    (tr.rejects_report, tr.REJECTS_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("report,sql", REPORTS, ids=[r[0].__name__ for r in REPORTS])
+def test_reports_with_every_key_split(spark, data_root, tiny_limit, report, sql):
+    data_dir = f"{data_root}/odd"
+    assert_same(report(spark, data_dir), data_dir, sql)
+
+
+def test_clusters_with_every_key_split(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    want = rows_of(clusters.customer_links_via_barcodes(spark, data_dir))
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    assert want and rows_of(clusters.customer_links_via_barcodes(spark, data_dir)) == want

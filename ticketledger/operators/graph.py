@@ -5,8 +5,8 @@ Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond", SoCC 2014) rewrites the edge set until every component is a star
 around its least node; it needs O(log^2 n) rounds. Each round is two
 grouped minimums (combined map-side, so a hub node with many edges costs
-one row per task) and two joins whose edge side, where a hub's edges sit,
-is re-shuffled on new keys afterwards, so adaptive execution may split it.
+one row per task) and two joins of the edges with those minimums, which
+spread a hub's edges over salts (see skew_join).
 
 Each half-round writes its edge set as a Parquet table under the session's
 shared checkpoint folder and reads it back. That cuts the lineage, lets a
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 import uuid
 
+from ticketledger.operators.skew import skew_join
 from ticketledger.session import shared_base
 
 MAX_ROUNDS = 200
@@ -39,7 +40,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     least = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (sym.where(F.col("v") > F.col("u")).join(least, "u")
+    return (skew_join(sym.where(F.col("v") > F.col("u")), least, ["u"], "inner")
             .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
             .distinct())
 
@@ -47,7 +48,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the least of them."""
     least = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = (e.join(least, "hi").where(F.col("lo") != F.col("m"))
+    moved = (skew_join(e, least, ["hi"], "inner").where(F.col("lo") != F.col("m"))
              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
     return moved.unionByName(least.select("hi", F.col("m").alias("lo"))).distinct()
 
@@ -55,7 +56,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when no edge points at a node that itself points further down."""
     inner = e.select(F.col("hi").alias("lo")).distinct()
-    return e.join(inner, "lo", "left_semi").isEmpty()
+    return skew_join(e, inner, ["lo"], "left_semi").isEmpty()
 
 
 class _RoundTables:

@@ -3,8 +3,7 @@
 Repeated keys are found with a grouped count, which Spark combines map-side
 before the shuffle, followed by a semi, anti or outer join back to the rows.
 A window over the key would instead put every row of a hot key (or of the
-null key) into one task; in the join the rows are the kept side, whose
-skewed partitions adaptive execution splits.
+null key) into one task; the join spreads a hot key over salts.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType
 
 from ticketledger.errors import ValidationRuleError
-from ticketledger.operators.skew import key_counts
+from ticketledger.operators.skew import key_counts, skew_join
 
 DUPLICATE_BARCODES_MESSAGE = "Duplicate barcodes found"
 TICKETLESS_ORDERS_MESSAGE = "Orders without barcodes found"
@@ -60,16 +59,11 @@ def repeated_values(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFram
 
 def _join_repeated(df: DataFrame, key: str, by: Sequence[str], how: str) -> DataFrame:
     cols = [*_by(by), key]
-    rep = repeated_values(df, key, by).select(*[F.col(c).alias(f"_rep_{c}") for c in cols],
-                                              F.lit(True).alias("_repeated"))
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"_rep_{c}"))
-        cond = term if cond is None else cond & term
-    # The rows are the kept side of the join and are re-shuffled on other
-    # keys by every consumer, so adaptive execution may split a hot value.
-    extra = [] if how in ("left_semi", "left_anti") else ["_repeated"]
-    return df.join(rep, cond, how).select(*df.columns, *extra)
+    counts = value_counts(df, key, by)
+    rep = counts.where(F.col("_rows") > 1).select(*cols, F.lit(True).alias("_repeated"))
+    # The repeated values come straight from an aggregate, so adaptive
+    # execution cannot split a hot value's rows; salting does, reusing the count.
+    return skew_join(df, rep, cols, how, null_safe=True, counts=counts)
 
 
 def duplicate_rows(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -144,9 +138,7 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, key: str,
     cols = [*_by(by), key]
     keys = parent.where(F.col(parent_key).isNotNull()).select(
         *_by(by), F.col(parent_key).alias(key)).distinct()
-    # The child is the kept side of the anti join, so adaptive execution can
-    # split a hot child key (a bulk order) without salting.
-    return child.where(F.col(key).isNotNull()).join(keys, cols, "left_anti").select(*child.columns)
+    return skew_join(child.where(F.col(key).isNotNull()), keys, cols, "left_anti")
 
 
 def repeated_row_count(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:

@@ -4,9 +4,9 @@ daily issuance, free barcodes, customer names and rule counts.
 Each report groups first and joins second, so the joins see one row per key
 on at least one side and hot keys are combined map-side before any shuffle.
 Where a key can still be hot (the bulk order behind many barcodes, a big
-customer behind many lists) it sits on the kept, left side of the join,
-which adaptive execution splits when its partition is skewed; the result is
-re-shuffled on other keys afterwards, so the split is always allowed.
+customer behind many lists) the join's other side is an aggregate, which
+adaptive execution cannot split against, so those joins salt the hot keys
+(see skew_join).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketledger.functions.formatting import normalized_name, stripped_name, utc_date
+from ticketledger.operators.skew import skew_join
 from ticketledger.operators.tickets import order_owners, tickets_per_order, top_n
 
 DOUBLE_SOLD = "double_sold"
@@ -49,7 +50,7 @@ def barcode_status(barcodes: DataFrame, orders: DataFrame) -> DataFrame:
               .when((F.col("n_orders") == 1) & F.col("_known").isNull(), F.lit(ORPHAN))
               .when(F.col("n_orders") == 1, F.lit(SOLD))
               .otherwise(F.lit(UNUSED)))
-    return (per_barcode.join(known, "_some_order", "left")
+    return (skew_join(per_barcode, known, ["_some_order"], "left")
             .select("barcode", "n_rows", F.col("n_orders").cast("bigint").alias("n_orders"),
                     status.alias("status")))
 
@@ -73,7 +74,7 @@ def customer_ticket_profile(orders: DataFrame, barcodes: DataFrame) -> DataFrame
              .groupBy("customer_id", "order_id")
              .agg(F.count(F.lit(1)).alias("owner_copies"),
                   F.min("ordered_at").alias("first_at"), F.max("ordered_at").alias("last_at")))
-    with_tickets = pairs.join(tickets_per_order(barcodes), "order_id", "left")
+    with_tickets = skew_join(pairs, tickets_per_order(barcodes), ["order_id"], "left")
     return (with_tickets.groupBy("customer_id")
             .agg(F.count("order_id").alias("n_orders"),
                  F.count(F.when(F.col("order_id").isNotNull() & F.col("tickets").isNull(), F.lit(1)))
@@ -118,7 +119,7 @@ def with_names(df: DataFrame, customers: DataFrame, small: bool = False) -> Data
     register = customers
     if small:
         register = customers.join(F.broadcast(df.select("customer_id").distinct()), "customer_id", "left_semi")
-    return df.join(registered_names(register), "customer_id", "left")
+    return skew_join(df, registered_names(register), ["customer_id"], "left")
 
 
 def tickets_per_day(barcodes: DataFrame) -> DataFrame:

@@ -4,17 +4,17 @@
 (a bulk order, the null barcode, a reseller) to a right side with few rows
 per key. Rows per left key are counted first (combined map-side, so the
 count itself is never skewed). A key with more than HOT_KEY_ROWS rows gets
-ceil(rows / HOT_KEY_ROWS) salts: its left rows are spread over the salts at
-random and its right rows are copied once per salt, so each salt joins a
+ceil(rows / HOT_KEY_ROWS) salts: its left rows are spread over the salts by
+a hash and its right rows are copied once per salt, so each salt joins a
 bounded slice and every left row still meets all right rows of its key.
 Keys below the limit take salt 0 and join as usual.
 
-Adaptive execution already splits a skewed partition on the kept side of a
-join, but only when the split does not break a partitioning that later
-steps rely on. A join on the batch or file of an upload is followed by
-aggregations on (batch, ...) that inherit its partitioning, so without
-salting a huge batch would stay in one task for all of them; salting puts
-(key, salt) in the partitioning and forces a fresh shuffle after the join.
+Adaptive execution splits a skewed join partition only when both inputs
+are plain shuffles and the split breaks no partitioning that later steps
+rely on. Here the right side is usually an aggregate (distinct keys, counts,
+names per customer) whose output feeds the join without a new shuffle, and
+joins on an upload's file or batch are followed by aggregations that
+inherit the join's partitioning; in both cases only salting splits a hot key.
 
 The table of hot keys is broadcast. Its size is bounded by construction:
 each hot key holds more than HOT_KEY_ROWS left rows, so there are at most
@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 # Left rows of one key that one task may take; keys above it are split.
 HOT_KEY_ROWS = 1_000_000
 
-SALT_SEED = 17
-
 
 def _hot_cond(keys: Sequence[str]) -> Column:
     cond = None
@@ -73,8 +71,12 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     hot = F.broadcast(hot_keys(left, keys, limit, counts).select(
         *[F.col(k).alias(f"_hot_{k}") for k in keys], "_salts"))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
+    # A hash of the row and of the input partition it came from: the same
+    # task recomputed after a lost executor assigns the same salts, and
+    # identical copies spread over salts as they spread over partitions.
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns], F.spark_partition_id())
     lhs = (left.join(hot, _hot_cond(keys), "left")
-           .withColumn("_salt", F.floor(F.rand(SALT_SEED) * salts).cast("int"))
+           .withColumn("_salt", F.when(salts > 1, F.pmod(row_hash, salts)).otherwise(F.lit(0)).cast("int"))
            .drop(*[f"_hot_{k}" for k in keys], "_salts"))
     rhs = (right.join(hot, _hot_cond(keys), "left")
            .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
