@@ -91,9 +91,8 @@ def largest_orders(barcodes: DataFrame, n: int = 10) -> DataFrame:
     sizes = (barcodes.where(F.col("order_id").isNotNull())
              .groupBy("order_id")
              .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("barcode").alias("n_barcodes")))
-    ranked = top_n(sizes, n, value="n_rows", key="order_id")
-    return ranked.join(sizes.select("order_id", "n_barcodes"), "order_id").select(
-        "rank", "order_id", "n_rows", F.col("n_barcodes").cast("bigint").alias("n_barcodes"))
+    ranked = top_n(sizes, n, value="n_rows", key="order_id", carry=["n_barcodes"])
+    return ranked.select("rank", "order_id", "n_rows", F.col("n_barcodes").cast("bigint").alias("n_barcodes"))
 
 
 def customer_name_conflicts(customers: DataFrame) -> DataFrame:

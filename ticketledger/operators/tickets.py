@@ -163,11 +163,12 @@ def _ranking(order_col: str, key_col: str) -> list[F.Column]:
 
 
 def top_n(counts: DataFrame, n: int = 5, by: Sequence[str] = (), value: str = "total_barcodes",
-          key: str = "customer_id") -> DataFrame:
+          key: str = "customer_id", carry: Sequence[str] = ()) -> DataFrame:
     """The n rows with the highest value, ties by key ascending with null last, ranked 1..n.
 
     Without groups this is a top-k (each task keeps its best n rows); with
     groups Spark keeps the best n per group in each task before shuffling.
+    `carry` names further columns to keep beside key and value.
     """
     if not isinstance(n, int) or n < 0:
         raise ValueError(f"top n must be a non-negative integer, got {n!r}")
@@ -175,10 +176,10 @@ def top_n(counts: DataFrame, n: int = 5, by: Sequence[str] = (), value: str = "t
     if by:
         w = Window.partitionBy(*_by(by)).orderBy(*order)
         ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-        return ranked.select(*_by(by), F.col("rank").cast("int").alias("rank"), key, value)
+        return ranked.select(*_by(by), F.col("rank").cast("int").alias("rank"), key, value, *carry)
     best = counts.orderBy(*order).limit(n)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select(F.col("rank").cast("int").alias("rank"), key, value)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), key, value, *carry)
 
 
 def top_n_customers(orders: DataFrame, barcodes: DataFrame, n: int = 5, by: Sequence[str] = ()) -> DataFrame:
