@@ -31,3 +31,4 @@ def data_root() -> str:
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="ticketledger-test-")
+

@@ -6,12 +6,23 @@ import collections
 import datetime as dt
 import decimal
 
+import os
+
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = ("customers", "ticket_orders", "ticket_barcodes", "upload_lines")
 
 
+def tables_in(data_root: str, name: str) -> str:
+    """The data folder `name` under the test data root; the test is skipped when it is absent."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_root}")
+    return path
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

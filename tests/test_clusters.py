@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from ticketledger.operators.graph import connected_components
 from ticketledger.plans import clusters
-from tests.oracle import rows_of
+from tests.oracle import rows_of, tables_in
 
 
 class UnionFind:
@@ -50,7 +50,7 @@ def _rows(sql):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_double_sold_order_clusters(spark, data_root, folder):
-    path = f"{data_root}/{folder}/ticket_barcodes.parquet"
+    path = f"{tables_in(data_root, folder)}/ticket_barcodes.parquet"
     uf = UnionFind()
     by_barcode = collections.defaultdict(set)
     for barcode, order in _rows(f"SELECT barcode, order_id FROM '{path}' "
@@ -62,12 +62,12 @@ def test_double_sold_order_clusters(spark, data_root, folder):
             uf.union(orders[0], o)
     want = clusters_of(uf)
     assert want
-    assert rows_of(clusters.double_sold_order_clusters(spark, f"{data_root}/{folder}")) == want
+    assert rows_of(clusters.double_sold_order_clusters(spark, tables_in(data_root, folder))) == want
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_customer_links_via_barcodes(spark, data_root, folder):
-    d = f"{data_root}/{folder}"
+    d = tables_in(data_root, folder)
     owners = collections.defaultdict(set)
     for order, cust in _rows(f"SELECT order_id, customer_id FROM '{d}/ticket_orders.parquet' "
                              "WHERE order_id IS NOT NULL AND customer_id IS NOT NULL"):

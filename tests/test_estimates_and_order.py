@@ -9,6 +9,9 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from tests.oracle import tables_in
+
+
 from ticketledger.plans import table_reports as tr
 
 FOLDERS = ["sf0.01", "odd"]
@@ -20,22 +23,22 @@ def q(sql):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_distinct_barcodes_within_five_percent(spark, data_root, folder):
-    path = f"{data_root}/{folder}/ticket_barcodes.parquet"
+    path = f"{tables_in(data_root, folder)}/ticket_barcodes.parquet"
     exact_all, exact_sold = q(f"SELECT count(DISTINCT barcode), count(DISTINCT barcode) FILTER "
                               f"(WHERE order_id IS NOT NULL) FROM '{path}'")[0]
-    row = tr.approx_distinct_barcodes(spark, f"{data_root}/{folder}").first()
+    row = tr.approx_distinct_barcodes(spark, tables_in(data_root, folder)).first()
     assert abs(row.distinct_barcodes - exact_all) <= 0.05 * exact_all
     assert abs(row.distinct_sold - exact_sold) <= 0.05 * exact_sold
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_customers_per_month_within_five_percent(spark, data_root, folder):
-    path = f"{data_root}/{folder}/ticket_orders.parquet"
+    path = f"{tables_in(data_root, folder)}/ticket_orders.parquet"
     exact = {m: (c, n) for m, c, n in q(
         f"SELECT CAST(date_trunc('month', timezone('UTC', ordered_at)) AS DATE), count(DISTINCT customer_id), "
         f"count(*) FROM '{path}' GROUP BY 1")}
     got = {r.month: (r.active_customers, r.order_rows)
-           for r in tr.approx_customers_per_month(spark, f"{data_root}/{folder}").collect()}
+           for r in tr.approx_customers_per_month(spark, tables_in(data_root, folder)).collect()}
     assert set(got) == set(exact)
     for month, (est, rows) in got.items():
         assert rows == exact[month][1]
@@ -44,7 +47,7 @@ def test_customers_per_month_within_five_percent(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_ticket_quantiles_within_rank_error(spark, data_root, folder):
-    d = f"{data_root}/{folder}"
+    d = tables_in(data_root, folder)
     population = sorted(v for (v,) in q(
         f"SELECT coalesce(t.n, 0) FROM (SELECT DISTINCT order_id FROM '{d}/ticket_orders.parquet' "
         f"WHERE order_id IS NOT NULL) o LEFT JOIN (SELECT order_id, count(*) n FROM "
@@ -58,7 +61,7 @@ def test_ticket_quantiles_within_rank_error(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_heavy_customers_bounds(spark, data_root, folder):
-    d = f"{data_root}/{folder}"
+    d = tables_in(data_root, folder)
     counts = dict(q(f"SELECT o.customer_id, count(*) FROM '{d}/ticket_orders.parquet' o JOIN "
                     f"'{d}/ticket_barcodes.parquet' b ON o.order_id = b.order_id WHERE b.barcode IS NOT NULL "
                     f"GROUP BY 1"))
@@ -71,7 +74,7 @@ def test_heavy_customers_bounds(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_file_order_lists_follow_the_file(spark, data_root, folder):
-    d = f"{data_root}/{folder}"
+    d = tables_in(data_root, folder)
     orders = pq.read_table(f"{d}/ticket_orders.parquet", columns=["order_id", "customer_id"]).to_pylist()
     codes = pq.read_table(f"{d}/ticket_barcodes.parquet", columns=["barcode", "order_id"]).to_pylist()
     owners = collections.defaultdict(list)

@@ -11,7 +11,7 @@ from ticketledger.errors import EmptyInputError, ReadError
 from ticketledger.plans import reconciliation as recon
 from ticketledger.plans import table_reports as tr
 from ticketledger.sources.csv_files import output_name, read_csv
-from tests.oracle import assert_same, rows_of
+from tests.oracle import assert_same, rows_of, tables_in
 
 
 def write(path, text):
@@ -68,7 +68,7 @@ def test_output_name():
 
 
 def test_report_job_writes_every_result(spark, data_root, scratch):
-    data_dir = f"{data_root}/odd"
+    data_dir = tables_in(data_root, "odd")
     out = f"{scratch}/run"
     result = tr.ticket_report_job(spark, data_dir, out)
     assert_same(result, data_dir, tr.ORDER_BARCODE_LISTS_SQL)
@@ -87,7 +87,7 @@ def test_report_job_writes_every_result(spark, data_root, scratch):
 
 
 def test_drop_mode_job(spark, data_root, scratch):
-    data_dir = f"{data_root}/odd"
+    data_dir = tables_in(data_root, "odd")
     result = tr.ticket_report_job_drop_duplicates(spark, data_dir, f"{scratch}/drop")
     assert_same(result, data_dir, tr.ORDER_BARCODE_LISTS_DROP_DUPLICATES_SQL)
     assert_same(spark.read.parquet(f"{scratch}/drop/top_customers"), data_dir,
@@ -103,7 +103,7 @@ def test_job_stops_on_empty_input(spark, scratch):
 
 
 def test_export_round_trip_keeps_null_customers(spark, data_root, scratch):
-    data_dir = f"{data_root}/odd"
+    data_dir = tables_in(data_root, "odd")
     back = tr.order_lists_export(spark, data_dir, f"{scratch}/export")
     assert back.where("customer_id IS NULL").count() > 0
     assert rows_of(back) == rows_of(tr.order_barcode_lists(spark, data_dir))

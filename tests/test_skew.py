@@ -11,7 +11,7 @@ from ticketledger.plans import clusters
 from ticketledger.plans import table_reports as tr
 from ticketledger.plans import upload_batches as ub
 from tests import upload_reference as ref
-from tests.oracle import assert_same, rows_of
+from tests.oracle import assert_same, rows_of, tables_in
 
 
 @pytest.fixture
@@ -35,7 +35,7 @@ def test_skew_join_equals_plain_join(spark, tiny_limit, how, null_safe):
 
 
 def test_upload_batches_with_every_key_split(spark, data_root, tiny_limit):
-    data_dir = f"{data_root}/odd"
+    data_dir = tables_in(data_root, "odd")
     files = ref.read_files(f"{data_dir}/upload_lines.parquet")
     assert rows_of(ub.upload_batch_order_lists(spark, data_dir)) == ref.batch_lists(files)
 
@@ -56,12 +56,12 @@ REPORTS = [
 
 @pytest.mark.parametrize("report,sql", REPORTS, ids=[r[0].__name__ for r in REPORTS])
 def test_reports_with_every_key_split(spark, data_root, tiny_limit, report, sql):
-    data_dir = f"{data_root}/odd"
+    data_dir = tables_in(data_root, "odd")
     assert_same(report(spark, data_dir), data_dir, sql)
 
 
 def test_clusters_with_every_key_split(spark, data_root, monkeypatch):
-    data_dir = f"{data_root}/sf0.001"
+    data_dir = tables_in(data_root, "sf0.001")
     want = rows_of(clusters.customer_links_via_barcodes(spark, data_dir))
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     assert want and rows_of(clusters.customer_links_via_barcodes(spark, data_dir)) == want

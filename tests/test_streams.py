@@ -13,7 +13,7 @@ from ticketledger.plans import upload_batches as ub
 from ticketledger.sources import tables
 from ticketledger.streaming import barcode_streams as bs
 from ticketledger.streaming import upload_stream as us
-from tests.oracle import rows_of
+from tests.oracle import rows_of, tables_in
 
 CHUNKS = 4
 
@@ -29,7 +29,7 @@ def _land_barcodes(spark, data_dir, landing, chunks):
 
 @pytest.fixture(scope="module")
 def odd_dir(data_root):
-    return f"{data_root}/odd"
+    return tables_in(data_root, "odd")
 
 
 def test_barcode_streams_resume_without_loss_or_double_count(spark, odd_dir, tmp_path_factory):
@@ -81,7 +81,7 @@ def test_hourly_issuance_drops_rows_behind_the_watermark(spark, tmp_path):
 
 
 def test_upload_stream_runs_each_batch_once_both_files_are_in(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/sf0.001"
+    data_dir = tables_in(data_root, "sf0.001")
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     lines = tables.read_upload_lines(spark, data_dir)
     names = sorted(r[0] for r in lines.select("file_name").distinct().collect())

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from ticketledger.plans import table_reports as tr
-from tests.oracle import assert_same
+from tests.oracle import assert_same, tables_in
 
 REPORTS = [
     ("order_barcode_lists", tr.order_barcode_lists, tr.ORDER_BARCODE_LISTS_SQL),
@@ -58,5 +58,5 @@ REPORTS = [
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,report,sql", REPORTS, ids=[r[0] for r in REPORTS])
 def test_report_matches_reference_sql(spark, data_root, folder, name, report, sql):
-    data_dir = f"{data_root}/{folder}"
+    data_dir = tables_in(data_root, folder)
     assert_same(report(spark, data_dir), data_dir, sql)

@@ -9,14 +9,14 @@ import pytest
 from ticketledger.plans import upload_batches as ub
 from ticketledger.sources.uploads import split_fields
 from tests import upload_reference as ref
-from tests.oracle import rows_of
+from tests.oracle import rows_of, tables_in
 
 FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def case(request, data_root):
-    data_dir = f"{data_root}/{request.param}"
+    data_dir = tables_in(data_root, request.param)
     return data_dir, ref.read_files(f"{data_dir}/upload_lines.parquet")
 
 
