@@ -98,6 +98,19 @@ def _chunk_text(values: F.Column) -> F.Column:
     return F.array_join(values.cast("array<string>"), ", ")
 
 
+def chunk_pieces(chunks: DataFrame, keys: Sequence[str], items: str = "_items") -> DataFrame:
+    """Render collected chunk items (barcode, copies) as (keys, _chunk, _text, _n)."""
+    keys = list(keys)
+    expanded = chunks.select(*keys, "_chunk", _expanded(items, F.lit(1)).alias("_values"))
+    return expanded.select(*keys, "_chunk", _chunk_text(F.col("_values")).alias("_text"),
+                           F.size("_values").cast("bigint").alias("_n"))
+
+
+def assemble_lists(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Concatenate rendered chunks (keys, _chunk, _text, _n) into one '[a, b]' list per key."""
+    return _assemble(pieces, list(keys))
+
+
 def order_barcode_lists(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = (),
                         with_counts: bool = False, order_by: str | None = None) -> DataFrame:
     """One row per (customer_id, order_id) with tickets: its barcodes as '[a, b]'.
@@ -139,17 +152,6 @@ def barcode_lists_by_order(barcodes: DataFrame, by: Sequence[str] = ()) -> DataF
                     F.coalesce("n_entries", F.lit(0)).cast("bigint").alias("n_entries")))
 
 
-def render_lists(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lists from pre-counted items (keys, barcode, copies): '[a, b]' ascending, copies repeated."""
-    keys = list(keys)
-    valued = items.select(*keys, F.shiftright("barcode", LIST_CHUNK_BITS).alias("_chunk"),
-                          F.col("barcode").alias("_pos"), "barcode", "copies")
-    chunks = _sorted_chunks(valued, keys)
-    pieces = chunks.select(*keys, "_chunk", _expanded("_items", F.lit(1)).alias("_values")).select(
-        *keys, "_chunk", _chunk_text(F.col("_values")).alias("_text"), F.size("_values").alias("_n"))
-    return _assemble(pieces, keys)
-
-
 def customer_ticket_counts(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(customer_id, total_barcodes): tickets per customer; customers without tickets are absent."""
     keys = [*_by(by), "order_id"]

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from ticketledger.operators.reports import DOUBLE_SOLD, ORPHAN, SOLD, SOLD_AND_UNUSED, UNUSED, order_keys
-from ticketledger.operators.tickets import order_owners, render_lists
+from ticketledger.operators.tickets import LIST_CHUNK_BITS, assemble_lists, chunk_pieces, order_owners
 from ticketledger.session import ensure_checkpoint_dir
 from ticketledger.sources.tables import BARCODES, SCHEMAS
 from ticketledger.streaming.upserts import UpsertTable
@@ -104,44 +104,36 @@ def stream_customer_ticket_counts(spark: SparkSession, source_dir: str, orders:
 LIST_KEYS = ["customer_id", "order_id"]
 
 
-def _list_tables(work_dir: str) -> tuple[UpsertTable, UpsertTable]:
-    counts = UpsertTable(f"{work_dir}/order_barcode_counts", [*LIST_KEYS, "barcode"],
-                         _schema("customer_id BIGINT, order_id BIGINT, barcode BIGINT, copies BIGINT"))
-    lists = UpsertTable(f"{work_dir}/order_barcode_lists", LIST_KEYS,
-                        _schema("customer_id BIGINT, order_id BIGINT, barcodes STRING"))
-    return counts, lists
+def _list_chunks(work_dir: str) -> UpsertTable:
+    return UpsertTable(f"{work_dir}/order_list_chunks", [*LIST_KEYS, "_chunk"],
+                       _schema("customer_id BIGINT, order_id BIGINT, _chunk BIGINT, _text STRING, _n BIGINT"))
 
 
 def stream_order_barcode_lists(spark: SparkSession, source_dir: str, orders: DataFrame, work_dir: str,
                                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Each order's barcode list kept current as barcodes arrive.
 
-    The state store keeps a running count per (customer_id, order_id,
-    barcode). Each micro-batch upserts the changed counts, re-renders the
-    lists of the (customer_id, order_id) pairs it touched and upserts them
-    into the result table keyed by customer_id and order_id.
+    The state store keeps, per (customer_id, order_id) and range of 65,536
+    barcode values, the list of (barcode, copies) seen so far. Each
+    micro-batch renders only the ranges it changed and upserts their text
+    into a table keyed by (customer_id, order_id, range); nothing written
+    earlier is read back. The lists, one row per (customer_id, order_id),
+    are those texts concatenated in range order.
     """
-    counts_table, lists_table = _list_tables(work_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            counts_table.upsert(batch, batch_id)
-            current = counts_table.read_keys(batch.sparkSession, batch, on=LIST_KEYS)
-            lists_table.upsert(render_lists(current, LIST_KEYS), batch_id)
-        finally:
-            batch.unpersist()
-
-    counts = (_tickets_stream(spark, source_dir, orders, files_per_trigger)
-              .groupBy(*LIST_KEYS, "barcode")
-              .agg(F.sum("owner_copies").cast("bigint").alias("copies")))
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), work_dir, "order_barcode_lists")
+    table = _list_chunks(work_dir)
+    chunks = (_tickets_stream(spark, source_dir, orders, files_per_trigger)
+              .withColumn("_chunk", F.shiftright("barcode", LIST_CHUNK_BITS))
+              .groupBy(*LIST_KEYS, "_chunk")
+              .agg(F.collect_list(F.struct("barcode", F.col("owner_copies").alias("copies"))).alias("_items")))
+    render = _upserting(table, lambda batch: chunk_pieces(
+        batch.withColumn("_items", F.sort_array("_items")), LIST_KEYS))
+    _run(chunks.writeStream.outputMode("update").foreachBatch(render), work_dir, "order_barcode_lists")
     return current_order_lists(spark, work_dir)
 
 
 def current_order_lists(spark: SparkSession, work_dir: str) -> DataFrame:
     """The order barcode lists as of the last completed micro-batch."""
-    return _list_tables(work_dir)[1].read(spark)
+    return assemble_lists(_list_chunks(work_dir).read(spark), LIST_KEYS).select(*LIST_KEYS, "barcodes")
 
 
 def stream_duplicate_barcode_alerts(spark: SparkSession, source_dir: str, work_dir: str,
@@ -163,37 +155,28 @@ def stream_barcode_status_merge(spark: SparkSession, source_dir: str, orders: Da
                                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Barcode status table, merged with each micro-batch.
 
-    The state store counts rows per (barcode, order_id); each micro-batch
-    upserts those counts, then recomputes the status of the barcodes it
-    touched and upserts them into the status table keyed by barcode.
+    The state store keeps per barcode its row count, whether a row had no
+    order and the set of its distinct orders. Each micro-batch classifies
+    the barcodes it changed and upserts them into the status table keyed by
+    barcode; nothing written earlier is read back.
     """
-    usage = UpsertTable(f"{work_dir}/barcode_usage", ["barcode", "order_id"],
-                        _schema("barcode BIGINT, order_id BIGINT, n BIGINT"))
     status = UpsertTable(f"{work_dir}/barcode_status", ["barcode"],
                          _schema("barcode BIGINT, n_rows BIGINT, n_orders BIGINT, status STRING"))
     known = static_side(order_keys(orders).select(F.col("order_id").alias("_some_order"),
                                                   F.lit(True).alias("_known")))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            usage.upsert(batch, batch_id)
-            touched = usage.read_keys(batch.sparkSession, batch, on=["barcode"])
-            status.upsert(_status_of(touched, known), batch_id)
-        finally:
-            batch.unpersist()
-
-    counts = (barcode_stream(spark, source_dir, files_per_trigger).where(F.col("barcode").isNotNull())
-              .groupBy("barcode", "order_id").agg(F.count(F.lit(1)).alias("n")))
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), work_dir, "barcode_status")
+    stats = (barcode_stream(spark, source_dir, files_per_trigger).where(F.col("barcode").isNotNull())
+             .groupBy("barcode")
+             .agg(F.count(F.lit(1)).alias("n_rows"),
+                  F.collect_set("order_id").alias("_orders"),
+                  F.max(F.col("order_id").isNull().cast("int")).alias("_has_unused")))
+    sink = _upserting(status, lambda batch: _status_of(batch, known))
+    _run(stats.writeStream.outputMode("update").foreachBatch(sink), work_dir, "barcode_status")
     return status.read(spark)
 
 
-def _status_of(usage: DataFrame, known: DataFrame) -> DataFrame:
-    per = usage.groupBy("barcode").agg(
-        F.sum("n").alias("n_rows"), F.count("order_id").alias("n_orders"),
-        F.max("order_id").alias("_some_order"),
-        F.max(F.col("order_id").isNull().cast("int")).alias("_has_unused"))
+def _status_of(stats: DataFrame, known: DataFrame) -> DataFrame:
+    per = stats.select("barcode", "n_rows", F.size("_orders").alias("n_orders"),
+                       F.when(F.size("_orders") == 1, F.col("_orders")[0]).alias("_some_order"), "_has_unused")
     label = (F.when(F.col("n_orders") >= 2, F.lit(DOUBLE_SOLD))
              .when((F.col("n_orders") == 1) & (F.col("_has_unused") == 1), F.lit(SOLD_AND_UNUSED))
              .when((F.col("n_orders") == 1) & F.col("_known").isNull(), F.lit(ORPHAN))

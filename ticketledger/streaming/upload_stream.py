@@ -1,12 +1,13 @@
 """Upload files processed as they land, each batch reconciled once both files are in.
 
 Landed files hold upload lines (file_name, line_no, line) in Parquet. Each
-micro-batch first stores its lines under the query's folder, then finds the
-upload batches that became complete with it (both files present, not run
-before), reconciles exactly those with the batch plan and records them.
-Every write of micro-batch N goes under a folder named for N and replaces
-it on a replay, and the stream's checkpoint guarantees each landed file is
-read once across restarts.
+micro-batch stores its lines partitioned by upload batch tag and by
+micro-batch, finds which of the tags it touched now have both files and
+were not run before, reads back the stored lines of just those tags
+(partition pruning) and reconciles them with the batch plan. Every write of
+micro-batch N replaces only N's own partitions or folders on a replay, and
+the stream's checkpoint guarantees each landed file is read once across
+restarts.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from ticketledger.sources.uploads import NAME_PATTERN
 
 FILES_PER_TRIGGER = 1
 
+RECEIVED_SCHEMA = SCHEMAS[UPLOAD_LINES] + ", tag STRING, batch_id BIGINT"
+COMPLETED_SCHEMA = "batch STRING, batch_id BIGINT"
+
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id=*")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
@@ -39,28 +43,29 @@ def stream_upload_batches(spark: SparkSession, landing_dir: str, work_dir: str,
 
     def process(lines: DataFrame, batch_id: int) -> None:
         session = lines.sparkSession
-        lines.write.mode("overwrite").parquet(f"{received_dir}/batch_id={batch_id}")
-        received = _read_or_none(session, received_dir, SCHEMAS[UPLOAD_LINES] + ", batch_id BIGINT")
-        received = received.where(F.col("batch_id") <= batch_id).drop("batch_id")
-        earlier = _read_or_none(session, done_dir, "batch STRING, batch_id BIGINT")
-        tag = F.regexp_extract("file_name", NAME_PATTERN, 2)
-        kind = F.regexp_extract("file_name", NAME_PATTERN, 1)
-        touched = lines.select(tag.alias("batch")).distinct()
-        complete = (received.select(tag.alias("batch"), kind.alias("kind")).distinct()
-                    .groupBy("batch").agg(F.count_distinct("kind").alias("_kinds"))
-                    .where(F.col("_kinds") == 2).select("batch")
-                    .join(touched, "batch", "left_semi"))
+        tagged = lines.withColumn("tag", F.regexp_extract("file_name", NAME_PATTERN, 2)).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint"))
+        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("tag", "batch_id").parquet(received_dir))
+        # The tags one micro-batch touches are bounded by the files it takes.
+        touched = [r[0] for r in tagged.select("tag").distinct().collect() if r[0]]
+        if not touched:
+            return
+        received = _read_or_none(session, received_dir, RECEIVED_SCHEMA).where(
+            F.col("tag").isin(touched) & (F.col("batch_id") <= batch_id))
+        kinds = F.count_distinct(F.regexp_extract("file_name", NAME_PATTERN, 1))
+        complete = received.groupBy(F.col("tag").alias("batch")).agg(kinds.alias("_kinds")).where(
+            F.col("_kinds") == 2).select("batch")
+        earlier = _read_or_none(session, done_dir, COMPLETED_SCHEMA)
         if earlier is not None:
             complete = complete.join(earlier.where(F.col("batch_id") < batch_id), "batch", "left_anti")
-        complete = complete.where(F.col("batch") != "").persist()
-        try:
-            if complete.isEmpty():
-                return
-            ready = received.join(complete, tag == complete["batch"], "left_semi")
-            write_batch_run(ready, out_dir, stamp, mode="overwrite", part=f"batch_id={batch_id}")
-            complete.write.mode("overwrite").parquet(f"{done_dir}/batch_id={batch_id}")
-        finally:
-            complete.unpersist()
+        ready_tags = [r[0] for r in complete.collect()]
+        if not ready_tags:
+            return
+        ready = received.where(F.col("tag").isin(ready_tags)).select(*[c for c in lines.columns])
+        write_batch_run(ready, out_dir, stamp, mode="overwrite", part=f"batch_id={batch_id}")
+        (session.createDataFrame([(t,) for t in ready_tags], "batch STRING")
+         .write.mode("overwrite").parquet(f"{done_dir}/batch_id={batch_id}"))
 
     source = (spark.readStream.schema(SCHEMAS[UPLOAD_LINES])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
@@ -79,4 +84,3 @@ def written_order_lists(spark: SparkSession, work_dir: str) -> DataFrame:
         return read_batch_order_lists(spark, f"{work_dir.rstrip('/')}/outputs/order_lists")
     except AnalysisException:
         return spark.createDataFrame([], "batch STRING, customer_id BIGINT, order_id BIGINT, barcodes STRING")
-

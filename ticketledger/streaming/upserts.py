@@ -47,13 +47,3 @@ class UpsertTable:
             return log.select(*self.keys).distinct()
         return (log.groupBy(*self.keys).agg(latest.alias("_v"))
                 .select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
-
-    def read_keys(self, spark: SparkSession, keys: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """Current rows whose `on` columns (default: the key) match a row of `keys`; nulls match nulls."""
-        on = list(on or self.keys)
-        wanted = keys.select(*[F.col(c).alias(f"_want_{c}") for c in on]).distinct()
-        cond = None
-        for c in on:
-            term = F.col(c).eqNullSafe(F.col(f"_want_{c}"))
-            cond = term if cond is None else cond & term
-        return self.read(spark).join(wanted, cond, "left_semi")
