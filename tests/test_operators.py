@@ -212,3 +212,17 @@ def test_results_do_not_depend_on_partitioning(spark):
     for n in (1, 3, 7):
         again = tickets.order_barcode_lists(orders.repartition(n), barcodes.repartition(n, "barcode"))
         assert rows_of(again) == base
+
+
+def test_scalar_renderers(spark):
+    from ticketledger.functions.formatting import failed_row_text, list_text, quoted_list_text, utc_date
+
+    df = spark.createDataFrame([([3, 1], ["A1", "B2"], None, 7)],
+                               "ints ARRAY<BIGINT>, texts ARRAY<STRING>, barcode BIGINT, order_id BIGINT")
+    row = df.select(list_text("ints").alias("a"), list_text(F.array().cast("array<bigint>")).alias("e"),
+                    quoted_list_text("texts").alias("q"),
+                    failed_row_text("barcode", "order_id").alias("f")).first()
+    assert (row.a, row.e, row.q, row.f) == ("[3, 1]", "[]", "['A1', 'B2']", '"barcode": None, "order_id": 7')
+    ts = spark.createDataFrame([("2026-12-31 23:59:59",)], "t STRING").select(
+        utc_date(F.to_timestamp("t")).alias("d")).first().d
+    assert ts.isoformat() == "2026-12-31"

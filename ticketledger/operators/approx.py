@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketledger.functions.formatting import utc_month
-from ticketledger.operators.tickets import customer_ticket_counts
+from ticketledger.operators.tickets import customer_ticket_counts, tickets_per_order
 
 # Relative standard deviation of the distinct-count sketches (1%: an
 # estimate within 5% of the truth is a five-sigma event).
@@ -41,8 +41,6 @@ def approx_customers_per_month(orders: DataFrame) -> DataFrame:
 
 def tickets_per_order_population(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
     """Tickets of every distinct non-null order id of the orders table, 0 when none."""
-    from ticketledger.operators.tickets import tickets_per_order
-
     order_ids = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     return (order_ids.join(tickets_per_order(barcodes), "order_id", "left")
             .select("order_id", F.coalesce("tickets", F.lit(0)).alias("tickets")))

@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketledger.functions.formatting import list_text
 from ticketledger.operators.skew import skew_join
 
 # Lists are built from barcode value ranges of 2**LIST_CHUNK_BITS values. A range holds at

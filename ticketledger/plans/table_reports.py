@@ -9,7 +9,6 @@ test suite runs both and compares them. The Spark plans never run that text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketledger.functions.formatting import failed_row_text
 from ticketledger.operators import approx, joins, quality, reports, tickets
