@@ -95,3 +95,25 @@ def test_upload_stream_runs_each_batch_once_both_files_are_in(spark, data_root,
     assert sum(partial.values()) < sum(final.values())
     done = collections.Counter(r[0] for r in spark.read.parquet(f"{work}/completed").select("batch").collect())
     assert all(v == 1 for v in done.values())
+
+
+def test_upsert_table_compacts_and_keeps_latest_rows(spark, tmp_path):
+    from ticketledger.streaming.upserts import UpsertTable
+    from pyspark.sql.types import _parse_datatype_string
+
+    # Made-up keyed rows upserted over seven batches, with a snapshot every 3.
+    table = UpsertTable(str(tmp_path / "t"), ["k"], _parse_datatype_string("k BIGINT, v STRING"), compact_every=3)
+    expected = {}
+    for batch in range(7):
+        rows = [(k, f"{k}@{batch}") for k in range(batch % 3, 6, 2)] + [(None, f"null@{batch}")]
+        table.upsert(spark.createDataFrame(rows, "k BIGINT, v STRING"), batch)
+        expected.update({k: v for k, v in rows})
+    table.upsert(spark.createDataFrame([(1, "replayed")], "k BIGINT, v STRING"), 6)
+    expected = {}
+    for batch in range(6):
+        expected.update({k: f"{k}@{batch}" if k is not None else f"null@{batch}"
+                         for k in list(range(batch % 3, 6, 2)) + [None]})
+    expected[1] = "replayed"
+    assert {r.k: r.v for r in table.read(spark).collect()} == expected
+    assert (tmp_path / "t" / "_snapshots" / "batch_id=3").exists()
+    assert (tmp_path / "t" / "_snapshots" / "batch_id=6").exists()
