@@ -10,7 +10,7 @@ from ticketledger.operators import skew
 from ticketledger.plans import clusters
 from ticketledger.plans import table_reports as tr
 from ticketledger.plans import upload_batches as ub
-from tests import upload_reference as ref
+from tests import upload_bruteforce as ref
 from tests.oracle import assert_same, rows_of, tables_in
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from ticketledger.plans import upload_batches as ub
 from ticketledger.sources.uploads import split_fields
-from tests import upload_reference as ref
+from tests import upload_bruteforce as ref
 from tests.oracle import rows_of, tables_in
 
 FOLDERS = ["sf0.001", "odd"]
