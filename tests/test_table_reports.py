@@ -46,6 +46,7 @@ REPORTS = [
     ("customer_ticket_profile", tr.customer_ticket_profile, tr.CUSTOMER_TICKET_PROFILE_SQL),
     ("largest_orders", tr.largest_orders, tr.LARGEST_ORDERS_SQL),
     ("customer_name_conflicts", tr.customer_name_conflicts, tr.CUSTOMER_NAME_CONFLICTS_SQL),
+    ("customer_ticket_trend", tr.customer_ticket_trend, tr.CUSTOMER_TICKET_TREND_SQL),
     ("tickets_per_day", tr.tickets_per_day, tr.TICKETS_PER_DAY_SQL),
     ("unused_barcode_list", tr.unused_barcode_list, tr.UNUSED_BARCODE_LIST_SQL),
     ("data_quality_scorecard", tr.data_quality_scorecard, tr.DATA_QUALITY_SCORECARD_SQL),

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketledger.functions.formatting import normalized_name, stripped_name, utc_date
+from ticketledger.functions.formatting import normalized_name, stripped_name, utc_date, utc_month
 from ticketledger.operators.skew import skew_join
 from ticketledger.operators.tickets import order_owners, tickets_per_order, top_n
 
@@ -95,6 +95,23 @@ def largest_orders(barcodes: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "order_id", "n_rows", F.col("n_barcodes").cast("bigint").alias("n_barcodes"))
 
 
+def customer_ticket_trend(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
+    """Tickets per customer per UTC month of the order's ordered_at, with the orders behind them.
+
+    Both sides are reduced first: orders to (order, customer, month, copies)
+    and barcodes to tickets per order, so a bulk order is one row per task.
+    """
+    owners = (orders.where(F.col("order_id").isNotNull())
+              .groupBy("order_id", "customer_id", utc_month("ordered_at").alias("month"))
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    credited = skew_join(owners, tickets_per_order(barcodes), ["order_id"], "inner")
+    return (credited.groupBy("customer_id", "month")
+            .agg(F.countDistinct("order_id").alias("orders_with_tickets"),
+                 F.sum(F.col("_copies") * F.col("tickets")).alias("tickets"))
+            .select("customer_id", "month", F.col("orders_with_tickets").cast("bigint"),
+                    F.col("tickets").cast("bigint")))
+
+
 def customer_name_conflicts(customers: DataFrame) -> DataFrame:
     """Customer ids whose rows hold two or more different names, ignoring case and spacing."""
     return (customers.groupBy("customer_id")

@@ -232,6 +232,13 @@ SELECT rank, order_id, n_rows, n_barcodes FROM (
         FROM ticket_barcodes WHERE order_id IS NOT NULL GROUP BY order_id)) WHERE rank <= 10
 """
 
+CUSTOMER_TICKET_TREND_SQL = f"""
+SELECT o.customer_id, CAST(date_trunc('month', timezone('UTC', o.ordered_at)) AS DATE) AS month,
+       count(DISTINCT o.order_id) AS orders_with_tickets, count(*) AS tickets
+FROM ticket_orders o JOIN ticket_barcodes b ON o.order_id = b.order_id
+WHERE b.barcode IS NOT NULL GROUP BY 1, 2
+"""
+
 CUSTOMER_NAME_CONFLICTS_SQL = r"""
 SELECT customer_id, count(*) AS n_rows,
        count(DISTINCT lower(regexp_replace(regexp_replace(customer_name, '^\s+|\s+$', '', 'g'),
@@ -465,6 +472,11 @@ def largest_orders(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     return reports.largest_orders(_barcodes(spark, data_dir), n)
 
 
+def customer_ticket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per customer per UTC month of ordering, to follow resellers over the year."""
+    return reports.customer_ticket_trend(_orders(spark, data_dir), _barcodes(spark, data_dir))
+
+
 def customer_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids whose register rows disagree on the name."""
     return reports.customer_name_conflicts(_customers(spark, data_dir))
