@@ -36,6 +36,16 @@ def order_keys(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return orders.where(F.col("order_id").isNotNull()).select(*_by(by), "order_id").distinct()
 
 
+def status_label(n_orders: F.Column, has_unused: F.Column, order_known: F.Column) -> F.Column:
+    """How a barcode is used, from its distinct orders, a row without order and
+    whether its single order is in the orders table."""
+    return (F.when(n_orders >= 2, F.lit(DOUBLE_SOLD))
+            .when((n_orders == 1) & has_unused, F.lit(SOLD_AND_UNUSED))
+            .when((n_orders == 1) & ~F.coalesce(order_known, F.lit(False)), F.lit(ORPHAN))
+            .when(n_orders == 1, F.lit(SOLD))
+            .otherwise(F.lit(UNUSED)))
+
+
 def barcode_status(barcodes: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per distinct non-null barcode: n_rows, n_orders and a usage status."""
     per_barcode = (barcodes.where(F.col("barcode").isNotNull())
@@ -45,11 +55,7 @@ def barcode_status(barcodes: DataFrame, orders: DataFrame) -> DataFrame:
                         F.max("order_id").alias("_some_order"),
                         F.max(F.col("order_id").isNull().cast("int")).alias("_has_unused")))
     known = order_keys(orders).select(F.col("order_id").alias("_some_order"), F.lit(True).alias("_known"))
-    status = (F.when(F.col("n_orders") >= 2, F.lit(DOUBLE_SOLD))
-              .when((F.col("n_orders") == 1) & (F.col("_has_unused") == 1), F.lit(SOLD_AND_UNUSED))
-              .when((F.col("n_orders") == 1) & F.col("_known").isNull(), F.lit(ORPHAN))
-              .when(F.col("n_orders") == 1, F.lit(SOLD))
-              .otherwise(F.lit(UNUSED)))
+    status = status_label(F.col("n_orders"), F.col("_has_unused") == 1, F.col("_known"))
     return (skew_join(per_barcode, known, ["_some_order"], "left")
             .select("barcode", "n_rows", F.col("n_orders").cast("bigint").alias("n_orders"),
                     status.alias("status")))

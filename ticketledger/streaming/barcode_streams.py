@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from ticketledger.operators.reports import DOUBLE_SOLD, ORPHAN, SOLD, SOLD_AND_UNUSED, UNUSED, order_keys
+from ticketledger.operators.reports import order_keys, status_label
 from ticketledger.operators.tickets import LIST_CHUNK_BITS, assemble_lists, chunk_pieces, order_owners
 from ticketledger.session import ensure_checkpoint_dir
 from ticketledger.sources.tables import BARCODES, SCHEMAS
@@ -177,11 +177,7 @@ def stream_barcode_status_merge(spark: SparkSession, source_dir: str, orders: Da
 def _status_of(stats: DataFrame, known: DataFrame) -> DataFrame:
     per = stats.select("barcode", "n_rows", F.size("_orders").alias("n_orders"),
                        F.when(F.size("_orders") == 1, F.col("_orders")[0]).alias("_some_order"), "_has_unused")
-    label = (F.when(F.col("n_orders") >= 2, F.lit(DOUBLE_SOLD))
-             .when((F.col("n_orders") == 1) & (F.col("_has_unused") == 1), F.lit(SOLD_AND_UNUSED))
-             .when((F.col("n_orders") == 1) & F.col("_known").isNull(), F.lit(ORPHAN))
-             .when(F.col("n_orders") == 1, F.lit(SOLD))
-             .otherwise(F.lit(UNUSED)))
+    label = status_label(F.col("n_orders"), F.col("_has_unused") == 1, F.col("_known"))
     return per.join(known, "_some_order", "left").select(
         "barcode", F.col("n_rows").cast("bigint").alias("n_rows"),
         F.col("n_orders").cast("bigint").alias("n_orders"), label.alias("status"))
