@@ -226,3 +226,14 @@ def test_scalar_renderers(spark):
     ts = spark.createDataFrame([("2026-12-31 23:59:59",)], "t STRING").select(
         utc_date(F.to_timestamp("t")).alias("d")).first().d
     assert ts.isoformat() == "2026-12-31"
+
+
+def test_text_barcodes_list_as_printed_text(spark):
+    # Made-up text barcodes: order 1 holds B2 and A1, order 2 holds a long code twice.
+    orders = spark.createDataFrame([(1, 10), (2, 11)], ORDERS)
+    barcodes = spark.createDataFrame([("B2", 1), ("A1", 1), ("ZZ123456789", 2), ("ZZ123456789", 2), ("X", None)],
+                                     "barcode STRING, order_id BIGINT")
+    lists = {r.order_id: r.barcodes for r in tickets.order_barcode_lists(orders, barcodes).collect()}
+    assert lists == {1: "['A1', 'B2']", 2: "['ZZ123456789', 'ZZ123456789']"}
+    by_order = {r.order_id: (r.barcodes, r.n_entries) for r in tickets.barcode_lists_by_order(barcodes).collect()}
+    assert by_order[1] == ("['A1', 'B2']", 2)

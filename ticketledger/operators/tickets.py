@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ticketledger.operators.skew import skew_join
 
@@ -27,6 +28,10 @@ from ticketledger.operators.skew import skew_join
 # one order, however many barcodes the order holds.
 LIST_CHUNK_BITS = 16
 
+# Text barcodes are ranged by their first characters; a fixed prefix keeps
+# the ranges in the same order as the values.
+TEXT_RANGE_PREFIX = 8
+
 
 def _by(by: Sequence[str]) -> list[str]:
     return list(by or ())
@@ -53,10 +58,21 @@ def tickets_per_order(barcodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("tickets")))
 
 
+def is_text(df: DataFrame, column: str = "barcode") -> bool:
+    """Whether barcodes are text (such as 'A1') rather than integers."""
+    return isinstance(df.schema[column].dataType, StringType)
+
+
+def value_range(barcode: F.Column, text: bool = False) -> F.Column:
+    """An order-preserving range of barcode values: 2**LIST_CHUNK_BITS integers,
+    or the texts sharing their first TEXT_RANGE_PREFIX characters."""
+    return F.substring(barcode, 1, TEXT_RANGE_PREFIX) if text else F.shiftright(barcode, LIST_CHUNK_BITS)
+
+
 def _value_items(barcodes: DataFrame, by: Sequence[str]) -> DataFrame:
     """List items ordered by barcode value: one row per distinct (order, barcode)."""
     return barcode_copies(barcodes, by).select(
-        *_by(by), "order_id", F.shiftright("barcode", LIST_CHUNK_BITS).alias("_chunk"),
+        *_by(by), "order_id", value_range(F.col("barcode"), is_text(barcodes)).alias("_chunk"),
         F.col("barcode").alias("_pos"), "barcode", "copies")
 
 
@@ -93,15 +109,20 @@ def _assemble(pieces: DataFrame, keys: list[str]) -> DataFrame:
                     F.col("n_entries").cast("bigint").alias("n_entries")))
 
 
-def _chunk_text(values: F.Column) -> F.Column:
-    return F.array_join(values.cast("array<string>"), ", ")
+def _chunk_text(values: F.Column, quoted: bool = False) -> F.Column:
+    """Values joined by ', '; text values each in single quotes, as a printed list shows them."""
+    texts = values.cast("array<string>")
+    if quoted:
+        texts = F.transform(texts, lambda v: F.concat(F.lit("'"), v, F.lit("'")))
+    return F.array_join(texts, ", ")
 
 
 def chunk_pieces(chunks: DataFrame, keys: Sequence[str], items: str = "_items") -> DataFrame:
     """Render collected chunk items (barcode, copies) as (keys, _chunk, _text, _n)."""
     keys = list(keys)
     expanded = chunks.select(*keys, "_chunk", _expanded(items, F.lit(1)).alias("_values"))
-    return expanded.select(*keys, "_chunk", _chunk_text(F.col("_values")).alias("_text"),
+    quoted = isinstance(expanded.schema["_values"].dataType.elementType, StringType)
+    return expanded.select(*keys, "_chunk", _chunk_text(F.col("_values"), quoted).alias("_text"),
                            F.size("_values").cast("bigint").alias("_n"))
 
 
@@ -127,7 +148,7 @@ def order_barcode_lists(orders: DataFrame, barcodes: DataFrame, by: Sequence[str
               .select(*_by(by), "customer_id", "order_id", "_chunk",
                       _expanded("_items", F.col("owner_copies")).alias("_values"))
               .select(*_by(by), "customer_id", "order_id", "_chunk",
-                      _chunk_text(F.col("_values")).alias("_text"),
+                      _chunk_text(F.col("_values"), is_text(barcodes)).alias("_text"),
                       F.size("_values").alias("_n")))
     lists = _assemble(pieces, [*_by(by), "customer_id", "order_id"])
     cols = [*_by(by), "customer_id", "order_id", "barcodes"]
@@ -142,7 +163,8 @@ def barcode_lists_by_order(barcodes: DataFrame, by: Sequence[str] = ()) -> DataF
     keys = [*_by(by), "order_id"]
     chunks = _sorted_chunks(_value_items(barcodes, by), keys)
     pieces = chunks.select(*keys, "_chunk", _expanded("_items", F.lit(1)).alias("_values")).select(
-        *keys, "_chunk", _chunk_text(F.col("_values")).alias("_text"), F.size("_values").alias("_n"))
+        *keys, "_chunk", _chunk_text(F.col("_values"), is_text(barcodes)).alias("_text"),
+        F.size("_values").alias("_n"))
     lists = _assemble(pieces, keys)
     all_orders = barcodes.where(F.col("order_id").isNotNull()).select(*keys).distinct()
     return (all_orders.join(lists, keys, "left")
