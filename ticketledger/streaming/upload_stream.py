@@ -44,11 +44,14 @@ def stream_upload_batches(spark: SparkSession, landing_dir: str, work_dir: str,
     def process(lines: DataFrame, batch_id: int) -> None:
         session = lines.sparkSession
         tagged = lines.withColumn("tag", F.regexp_extract("file_name", NAME_PATTERN, 2)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint"))
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("tag", "batch_id").parquet(received_dir))
-        # The tags one micro-batch touches are bounded by the files it takes.
-        touched = [r[0] for r in tagged.select("tag").distinct().collect() if r[0]]
+            "batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("tag", "batch_id").parquet(received_dir))
+            # The tags one micro-batch touches are bounded by the files it takes.
+            touched = [r[0] for r in tagged.select("tag").distinct().collect() if r[0]]
+        finally:
+            tagged.unpersist()
         if not touched:
             return
         received = _read_or_none(session, received_dir, RECEIVED_SCHEMA).where(
