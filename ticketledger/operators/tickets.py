@@ -23,9 +23,9 @@ from pyspark.sql.types import StringType
 
 from ticketledger.operators.skew import skew_join
 
-# Lists are built from barcode value ranges of 2**LIST_CHUNK_BITS values. A range holds at
-# most this many distinct barcodes, so no task ever sorts more than that for
-# one order, however many barcodes the order holds.
+# Lists are built from ranges of 2**LIST_CHUNK_BITS barcode values. A range
+# holds at most that many distinct barcodes, so no task sorts more than that
+# for one order, however many barcodes the order holds.
 LIST_CHUNK_BITS = 16
 
 # Text barcodes are ranged by their first characters; a fixed prefix keeps
