@@ -81,3 +81,23 @@ def test_split_fields_handles_quotes_commas_and_spaces(spark):
     got = [r[0] for r in df.select(split_fields(df.t)).collect()]
     assert got == [["1", "2", "3"], ["a, b", "c"], ['x "y"', "7"], [""], ["only"]]
     assert [ref.split_csv(t) for t in lines] == got
+
+
+def test_failure_reasons_on_made_up_files(spark):
+    from ticketledger.sources.uploads import file_failures, scanned_rows
+
+    # Made-up upload lines: one file per failure reason, plus a good pair.
+    lines = [
+        ("orders_X_1.csv", 1, "order_id,client_id"), ("orders_X_1.csv", 2, "1,2"),
+        ("barcodes_X_1.csv", 1, "barcode,order_id"), ("barcodes_X_1.csv", 2, "111,1"),
+        ("barcodes_X_1.csv", 3, "11111X,1"), ("barcodes_X_1.csv", 4, "n/a,1"),
+        ("orders_X_2.csv", 1, "customer_id,order_id\r"), ("orders_X_2.csv", 2, ""),
+        ("barcodes_X_2.csv", 1, '"order_id" , "barcode"'), ("barcodes_X_2.csv", 2, ' "7" , 00111 '),
+        ("barcodes_X_2.csv", 3, ""), ("barcodes_X_2.csv", 4, "7,"),
+    ]
+    df = spark.createDataFrame(lines, "file_name STRING, line_no INT, line STRING")
+    got = {r.file_name: (r.reason, r.bad_line_no) for r in file_failures(df).collect()}
+    assert got == {"orders_X_1.csv": ("missing_column", None), "barcodes_X_1.csv": ("bad_value", 3),
+                   "orders_X_2.csv": ("empty", None)}
+    rows = {(r.file_name, r.line_no): (r.order_id, r.barcode) for r in scanned_rows(df).collect()}
+    assert rows == {("barcodes_X_2.csv", 2): (7, 111), ("barcodes_X_2.csv", 4): (7, None)}
