@@ -25,8 +25,6 @@ import uuid
 from ticketledger.operators.skew import skew_join
 from ticketledger.session import shared_base
 
-MAX_ROUNDS = 200
-
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Undirected edges as distinct (hi, lo) pairs with hi > lo; self loops dropped."""
@@ -54,9 +52,11 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when no edge points at a node that itself points further down."""
-    inner = e.select(F.col("hi").alias("lo")).distinct()
-    return skew_join(e, inner, ["lo"], "left_semi").isEmpty()
+    """True when every node has one parent and no parent has a parent of its own."""
+    parents = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
+    if not parents.where("n > 1").isEmpty():
+        return False
+    return e.join(parents.select(F.col("hi").alias("lo")), "lo", "left_semi").isEmpty()
 
 
 class _RoundTables:
@@ -78,12 +78,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """(node, component) for every node on an edge; component is the least node id of its component."""
     rounds = _RoundTables(edges.sparkSession)
     e = rounds.save(_canonical(edges, a, b))
-    for _ in range(MAX_ROUNDS):
+    while not _is_star_forest(e):
         e = rounds.save(_small_star(rounds.save(_large_star(e))))
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     return e.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
 
