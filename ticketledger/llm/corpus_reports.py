@@ -7,11 +7,19 @@ with one row per document, page or piece of the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketledger.llm.jaccard_join import similar_documents
+from ticketledger.llm.substring_dedup import remove_repeated_passages
 from ticketledger.llm.tables import read_corpus
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(read_corpus(spark, data_dir, "documents"), n=3, threshold=0.9)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size and a digest of what remains once passages of earlier documents are removed."""
+    kept = remove_repeated_passages(read_corpus(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
