@@ -10,8 +10,8 @@ the two set sizes. Most of the product is never computed:
    must share one of their few rarest shingles (the prefix), so only these are
    shuffled. Ranks come from counts of shingles per hash bucket, over all
    documents; any ranking gives the same links, a good one makes fewer blocks.
-3. Documents that share a prefix shingle belong to the block led by the least
-   id among them. A large block is cut into tiles of bounded size, and each
+3. Documents of similar set size that share a prefix shingle belong to the block
+   led by the least id among them. A large block is cut into tiles of bounded size, and each
    tile multiplies its part of the matrix and keeps a spanning forest of its links.
 
 Every pair above the threshold meets in a tile, and no list of pairs is made.
@@ -32,7 +32,8 @@ from ticketledger.llm.tables import work_tables
 from ticketledger.llm.words import find_words, mix, sets_by_text, shingles, text_chunks
 from ticketledger.operators.graph import connected_components
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
+SLICE = 1 << 12
 TILE_DOCUMENTS = 512
 TILE_SHINGLES = 1 << 20
 
@@ -43,18 +44,27 @@ def _count_buckets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Rec
         for _, _, data, offsets in text_chunks(batch.column(0)):
             _, hashes = shingles(find_words(data, offsets, lower=True), n)
             counts += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"bucket": seen, "n": counts[seen]})
+    yield pa.record_batch({"slice": np.arange(BUCKETS // SLICE), "counts": [c.tobytes() for c in counts.reshape(-1, SLICE)]})
+
+
+def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+    yield pa.record_batch({"slice": pa.array(total, pa.int64()),
+                           "counts": pa.array([c.tobytes() for c in total.values()], pa.binary())})
 
 
 def _levels(texts: DataFrame, n: int) -> np.ndarray:
     """How common each hash bucket's shingles are, on a fine logarithmic scale that fits in 16 bits."""
-    rows = (texts.mapInArrow(lambda b: _count_buckets(b, n), "bucket long, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).collect())  # at most BUCKETS rows
+    schema = "slice long, counts binary"
+    rows = (texts.mapInArrow(lambda b: _count_buckets(b, n), schema)
+            .repartition("slice").mapInArrow(_sum_slices, schema).collect())  # BUCKETS counts, whatever the input
     counts = np.zeros(BUCKETS)
     for r in rows:
-        counts[r.bucket] = r.n
-    return (np.log2(counts + 1) * 1000).astype(np.uint64)
+        counts[r.slice * SLICE:(r.slice + 1) * SLICE] = np.frombuffer(r.counts, np.int64)
+    return (np.log2(counts + 1) * 1000).astype(np.uint16)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], n: int, threshold: Fraction, levels) -> Iterator[pa.RecordBatch]:
@@ -62,7 +72,7 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int, threshold: Fraction, le
     for batch in batches:
         for row, end, data, offsets in text_chunks(batch.column(1)):
             text, hashes = shingles(find_words(data, offsets, lower=True), n)
-            ranked = levels.value[(hashes % np.uint64(BUCKETS)).astype(np.int64)] << np.uint64(48)
+            ranked = levels.value[(hashes % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64) << np.uint64(48)
             values, first = sets_by_text(text, ranked | (hashes >> np.uint64(16)), end - row)
             sizes = np.diff(first)
             total = np.zeros((2, len(values) + 1), np.uint64)
@@ -157,8 +167,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .agg(F.min(F.struct("id", "prefix")).alias("least"))
              .select(*name, "least.*"))
     entries = equal.select("id", "n_shingles", F.explode("prefix").alias("shingle"))
-    leads = entries.groupBy("shingle").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
-    blocks = save(entries.join(leads, "shingle").select("lead", "id", "n_shingles").distinct(), "blocks")
+    ends = [F.min("id").alias("lead"), F.max("id").alias("last")]
+    common = entries.groupBy("shingle").agg(*ends).where("lead < last").select("shingle")
+    # Sizes that allow a link differ by one class at most; a little slack covers rounding.
+    size_class = F.floor(F.log("n_shingles") / (-1.001 * math.log(threshold)))
+    entries = (entries.join(common, "shingle")
+               .withColumn("size_class", F.explode(F.array(size_class, size_class + 1))))
+    leads = entries.groupBy("shingle", "size_class").agg(*ends).where("lead < last").drop("last")
+    blocks = save(entries.join(leads, ["shingle", "size_class"]).select("lead", "id", "n_shingles").distinct(), "blocks")
     parts = (blocks.groupBy("lead").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_shingles").alias("size"))
              .select("lead", F.greatest(F.ceil(F.col("rows") / TILE_DOCUMENTS),
                                         F.ceil(F.col("size") / TILE_SHINGLES)).alias("parts")))
