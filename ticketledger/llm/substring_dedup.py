@@ -195,13 +195,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     copies = save(scanned.select("id", *name).join(firsts, name).where("id > least").select("id").distinct(), "copies")
     seen = (scanned.join(copies, "id", "left_anti")
             .select("id", F.posexplode("contexts").alias("ordinal", "context")))
-    shared = (seen.groupBy("context").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low < high").select("context"))
+    # Both joins below meet a table, so that Spark can split the rows of a frequent passage over tasks.
+    shared = save(seen.groupBy("context").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                  .where("low < high").select("context"), "shared")
     suspects = seen.join(shared, "context").groupBy("id").agg(F.collect_set("ordinal").alias("ordinals"))
     open_windows = save(texts.join(suspects, "id").select("id", "text", "ordinals").mapInArrow(
         lambda b: _open_windows(b, window), "window long, id long, at int"), "windows")
-    owners = open_windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("high")).where("owner < high")
-    repeated = (open_windows.join(owners.select("window", "owner"), "window").where("id > owner")
+    owners = save(open_windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("high"))
+                  .where("owner < high").select("window", "owner"), "owners")
+    repeated = (open_windows.join(owners, "window").where("id > owner")
                 .groupBy("id").agg(F.collect_set("at").alias("starts")))
     marks = repeated.join(copies.withColumn("copied", F.lit(True)), "id", "full")
     return (texts.join(marks, "id", "left").select("id", "text", "copied", "starts")
