@@ -168,12 +168,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .select(*name, "least.*"))
     entries = equal.select("id", "n_shingles", F.explode("prefix").alias("shingle"))
     ends = [F.min("id").alias("lead"), F.max("id").alias("last")]
-    common = entries.groupBy("shingle").agg(*ends).where("lead < last").select("shingle")
+    # As tables, the grouped sides of these joins let Spark split the rows of a frequent shingle over tasks.
+    common = save(entries.groupBy("shingle").agg(*ends).where("lead < last").select("shingle"), "common")
     # Sizes that allow a link differ by one class at most; a little slack covers rounding.
-    size_class = F.floor(F.log("n_shingles") / (-1.001 * math.log(threshold)))
+    size_class = F.floor(F.log("n_shingles") / max(1e-9, -1.001 * math.log(threshold)))
     entries = (entries.join(common, "shingle")
                .withColumn("size_class", F.explode(F.array(size_class, size_class + 1))))
-    leads = entries.groupBy("shingle", "size_class").agg(*ends).where("lead < last").drop("last")
+    leads = save(entries.groupBy("shingle", "size_class").agg(*ends).where("lead < last").drop("last"), "leads")
     blocks = save(entries.join(leads, ["shingle", "size_class"]).select("lead", "id", "n_shingles").distinct(), "blocks")
     parts = (blocks.groupBy("lead").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_shingles").alias("size"))
              .select("lead", F.greatest(F.ceil(F.col("rows") / TILE_DOCUMENTS),
@@ -186,7 +187,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                  .mapInArrow(lambda b: _link_tiles(b, n, share), "a long, b long"), "links")
     groups = connected_components(links)
 
-    found = (equal.select(*name, F.col("id").alias("node")).join(groups, "node", "left")
-             .select(*name, F.coalesce("component", "node").alias("component_id")))
+    found = save(equal.select(*name, F.col("id").alias("node")).join(groups, "node", "left")
+                 .select(*name, F.coalesce("component", "node").alias("component_id")), "found")
     return (described.join(found, name, "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
