@@ -6,10 +6,12 @@ share; a pair counts as a link when that reaches the bound that follows from
 the two set sizes. Most of the product is never computed:
 
 1. Documents with equal sets become one row, which stands for all of them.
-2. Shingles are ranked from rare to common. Two sets that are similar enough
-   must share one of their few rarest shingles (the prefix), so only these are
-   shuffled. Ranks come from counts of shingles per hash bucket, over all
-   documents; any ranking gives the same links, a good one makes fewer blocks.
+2. Shingles are ranked from rare to common, by counts per hash bucket over all
+   documents. Of two sets that are similar enough, the few rarest shingles (the
+   prefixes) overlap, so only these are shuffled. Prefixes are half as long again
+   as one common shingle needs, so links have more than one. Their shingles are then counted exactly: a document
+   whose prefix is its own, but for fewer shingles than a link has, is settled. Any ranking gives
+   the same links, a good one settles more.
 3. Documents of similar set size that share a prefix shingle belong to the block
    led by the least id among them. A large block is cut into tiles of bounded size, and each
    tile multiplies its part of the matrix and keeps a spanning forest of its links.
@@ -79,11 +81,14 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int, threshold: Fraction, le
             np.cumsum(mix(values), out=total[0, 1:])
             np.cumsum(mix(values ^ np.uint64(0x5851F42D4C957F2D)), out=total[1, 1:])
             names = (total[:, first[1:]] - total[:, first[:-1]]).view(np.int64)
-            prefix = sizes - -(-sizes * threshold.numerator // threshold.denominator) + 1
-            prefix[sizes == 0] = 0
+            least = -(-sizes * threshold.numerator // threshold.denominator)
+            prefix = sizes - least + 1
+            prefix = np.minimum(prefix + prefix // 2, sizes)
+            # The smallest set that can link with this one has the smallest prefix, and so the smallest reserve.
+            spare = (least + -least * threshold.numerator // threshold.denominator + 1) // 2
             at = np.arange(prefix.sum()) - np.repeat(np.cumsum(prefix) - prefix - first[:-1], prefix)
             yield pa.record_batch({
-                "id": batch.column(0)[row:end], "n_shingles": sizes, "name_a": names[0], "name_b": names[1],
+                "id": batch.column(0)[row:end], "n_shingles": sizes, "name_a": names[0], "name_b": names[1], "spare": spare,
                 "prefix": pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(prefix))).astype(np.int32),
                                                    values[at].view(np.int64))})
 
@@ -160,20 +165,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     levels = spark.sparkContext.broadcast(_levels(texts.select("text"), n))
     described = save(texts.mapInArrow(
         lambda b: _describe(b, n, share, levels),
-        "id long, n_shingles long, name_a long, name_b long, prefix array<long>"), "described")
+        "id long, n_shingles long, name_a long, name_b long, spare long, prefix array<long>"), "described")
 
     name = ["n_shingles", "name_a", "name_b"]
     equal = (described.where("id is not null and n_shingles > 0").groupBy(*name)
-             .agg(F.min(F.struct("id", "prefix")).alias("least"))
+             .agg(F.min(F.struct("id", "spare", "prefix")).alias("least"))
              .select(*name, "least.*"))
-    entries = equal.select("id", "n_shingles", F.explode("prefix").alias("shingle"))
-    ends = [F.min("id").alias("lead"), F.max("id").alias("last")]
     # As tables, the grouped sides of these joins let Spark split the rows of a frequent shingle over tasks.
-    common = save(entries.groupBy("shingle").agg(*ends).where("lead < last").select("shingle"), "common")
+    entries = equal.select("id", F.explode("prefix").alias("shingle"))
+    common = save(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "common")
+    found = entries.join(common, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
     # Sizes that allow a link differ by one class at most; a little slack covers rounding.
     size_class = F.floor(F.log("n_shingles") / max(1e-9, -1.001 * math.log(threshold)))
-    entries = (entries.join(common, "shingle")
-               .withColumn("size_class", F.explode(F.array(size_class, size_class + 1))))
+    entries = save(equal.select("id", "n_shingles", "spare").join(found, "id").where(F.size("found") > F.col("spare"))
+                   .select("id", "n_shingles", F.explode(F.transform(
+                       F.slice("found", F.lit(1), (F.size("found") - F.col("spare")).cast("int")),
+                       lambda x: x["shingle"])).alias("shingle")), "entries")
+    entries = entries.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
+    ends = [F.min("id").alias("lead"), F.max("id").alias("last")]
     leads = save(entries.groupBy("shingle", "size_class").agg(*ends).where("lead < last").drop("last"), "leads")
     blocks = save(entries.join(leads, ["shingle", "size_class"]).select("lead", "id", "n_shingles").distinct(), "blocks")
     parts = (blocks.groupBy("lead").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_shingles").alias("size"))
