@@ -168,16 +168,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "id long, n_shingles long, name_a long, name_b long, spare long, prefix array<long>"), "described")
 
     name = ["n_shingles", "name_a", "name_b"]
-    equal = (described.where("id is not null and n_shingles > 0").groupBy(*name)
-             .agg(F.min(F.struct("id", "spare", "prefix")).alias("least"))
-             .select(*name, "least.*"))
+    known = described.where("id is not null and n_shingles > 0")
+    firsts = save(known.groupBy(*name).agg(F.min("id").alias("first")), "firsts")
+    copies = save(known.select("id", *name).join(firsts, name).where("id > first").select("id").distinct(), "copies")
+    distinct = known.join(copies, "id", "left_anti")
     # As tables, the grouped sides of these joins let Spark split the rows of a frequent shingle over tasks.
-    entries = equal.select("id", F.explode("prefix").alias("shingle"))
+    entries = distinct.select("id", F.explode("prefix").alias("shingle"))
     common = save(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "common")
     found = entries.join(common, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
     # Sizes that allow a link differ by one class at most; a little slack covers rounding.
     size_class = F.floor(F.log("n_shingles") / max(1e-9, -1.001 * math.log(threshold)))
-    entries = save(equal.select("id", "n_shingles", "spare").join(found, "id").where(F.size("found") > F.col("spare"))
+    entries = save(distinct.select("id", "n_shingles", "spare").distinct().join(found, "id").where(F.size("found") > F.col("spare"))
                    .select("id", "n_shingles", F.explode(F.transform(
                        F.slice("found", F.lit(1), (F.size("found") - F.col("spare")).cast("int")),
                        lambda x: x["shingle"])).alias("shingle")), "entries")
@@ -196,7 +197,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                  .mapInArrow(lambda b: _link_tiles(b, n, share), "a long, b long"), "links")
     groups = connected_components(links)
 
-    found = save(equal.select(*name, F.col("id").alias("node")).join(groups, "node", "left")
-                 .select(*name, F.coalesce("component", "node").alias("component_id")), "found")
+    found = save(firsts.join(groups.withColumnRenamed("node", "first"), "first", "left")
+                 .select(*name, F.coalesce("component", "first").alias("component_id")), "found")
     return (described.join(found, name, "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
