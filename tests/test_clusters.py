@@ -4,6 +4,7 @@ operator against brute force on small made-up graphs."""
 from __future__ import annotations
 
 import collections
+import random
 
 import duckdb
 import pytest
@@ -104,9 +105,26 @@ def test_components_match_union_find(spark, edges):
     assert rows_of(connected_components(df)) == want
 
 
+def test_chain_with_two_local_minima_is_one_component(spark):
+    df = spark.createDataFrame([(1, 4), (4, 3), (3, 5), (5, 2)], "a bigint, b bigint")
+    assert rows_of(connected_components(df)) == collections.Counter((n, 1) for n in range(1, 6))
+
+
+def test_sparse_graphs_match_union_find(spark):
+    rng = random.Random(11)
+    edges, uf = [], UnionFind()
+    for graph in range(150):  # many small graphs at once, each with ids of its own
+        for _ in range(rng.randint(4, 12)):
+            a, b = (graph * 100 + rng.randint(0, 12) for _ in "ab")
+            edges.append((a, b))
+            if a != b:
+                uf.union(a, b)
+    want = collections.Counter((n, c) for (n, c, _) in clusters_of(uf))
+    assert rows_of(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))) == want
+
+
 def test_long_chain_converges(spark):
     # A path graph 0-1-2-...-300, given in shuffled order.
-    import random
     pairs = [(i, i + 1) for i in range(300)]
     random.Random(7).shuffle(pairs)
     df = spark.createDataFrame(pairs, "a bigint, b bigint")

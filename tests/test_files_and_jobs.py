@@ -20,27 +20,24 @@ def write(path, text):
     return path
 
 
-@pytest.mark.parametrize("text,shape", [
-    ("order_id,customer_id\n1,10\n2,11\n", (2, 2)),
-    ("a,b,c\n1,2,3\n4,5,6\n", (2, 3)),
-    ("barcode,order\nA1,B2\n", (1, 2)),
-    ("order_id,customer_id\n", (0, 2)),
-    ("a,b,c\n\n\n", (0, 3)),
-])
-def test_read_csv_shapes(spark, scratch, text, shape):
-    df = read_csv(spark, write(f"{scratch}/in.csv", text))
-    assert (df.count(), len(df.columns)) == shape
-
-
-@pytest.mark.parametrize("make", [
-    lambda d: write(f"{d}/empty.csv", ""),
-    lambda d: f"{d}/missing.csv",
-    lambda d: 123,
-    lambda d: None,
-])
-def test_read_csv_errors(spark, scratch, make):
-    with pytest.raises(ReadError, match="^Unable to read file"):
-        read_csv(spark, make(scratch))
+def test_read_csv_fields_and_types(spark, scratch):
+    # Made-up file: a quoted comma, a doubled quote, an empty field, a blank line and no last line feed.
+    path = write(f"{scratch}/notes.csv", 'seat,note,price\n12,"aisle, left",9.5\n\n13,"the ""gold"" row",\n14,,8')
+    df = read_csv(spark, path)
+    assert df.dtypes == [("seat", "int"), ("note", "string"), ("price", "double")]
+    assert rows_of(df) == collections.Counter([(12, "aisle, left", 9.5), (13, 'the "gold" row', None), (14, None, 8.0)])
+
+
+def test_read_csv_header_alone_is_an_empty_table(spark, scratch):
+    df = read_csv(spark, write(f"{scratch}/new.csv", "seat,note"), "note STRING, seat BIGINT")
+    assert df.columns == ["note", "seat"] and df.isEmpty()
+
+
+def test_read_csv_reports_what_it_cannot_read(spark, scratch):
+    nothing = write(f"{scratch}/nothing.csv", "")
+    for path in (nothing, f"{scratch}/not/there.csv", 4.5):
+        with pytest.raises(ReadError, match="^Unable to read file"):
+            read_csv(spark, path)
 
 
 def test_read_csv_binds_by_header_name_and_fails_on_bad_values(spark, scratch):

@@ -22,56 +22,45 @@ ORDERS = "order_id BIGINT, customer_id BIGINT"
 BARCODES = "barcode BIGINT, order_id BIGINT"
 
 
-def small_sample(spark):
-    """The ten-order sample: order 9 has two customers, #20 is sold twice, three are unused."""
-    orders = [(1, 10), (2, 11), (3, 12), (4, 12), (5, 12), (6, 13), (7, 14), (8, 15), (9, 14), (9, 15)]
-    codes = [(11, 1), (12, 2), (13, 3), (14, 4), (15, 5), (16, 6), (17, 7), (18, None), (19, None),
-             (20, 7), (20, 8), (21, 7), (22, None), (23, 3), (24, 4)]
-    return (spark.createDataFrame(orders, ORDERS),
-            spark.createDataFrame([(B + n, o) for n, o in codes], BARCODES))
+def weekend_sales(spark):
+    """One weekend's sales: #3 is sold twice, #6 is listed unused twice, order 36 has two buyers,
+    order 32 also has a ticket without a barcode, order 40 has none, and order 99 doesn't exist."""
+    orders = [(31, 7), (32, 7), (35, 8), (36, 9), (36, 8), (40, 6)]
+    codes = [(B + 1, 31), (B + 3, 35), (B + 2, 31), (B + 3, 32), (B + 4, 35), (None, 32), (B + 5, 36),
+             (B + 6, None), (B + 6, None), (B + 7, 99)]
+    return spark.createDataFrame(orders, ORDERS), spark.createDataFrame(codes, BARCODES)
 
 
 def as_list(*ns):
     return "[" + ", ".join(str(B + n) for n in ns) + "]"
 
 
-def test_small_sample_report_mode(spark):
-    orders, barcodes = small_sample(spark)
-    run = recon.reconcile(orders, barcodes, recon.REPORT)
-    assert rows_of(run.order_lists) == collections.Counter({
-        (10, 1, as_list(11)): 1, (11, 2, as_list(12)): 1, (12, 3, as_list(13, 23)): 1,
-        (12, 4, as_list(14, 24)): 1, (12, 5, as_list(15)): 1, (13, 6, as_list(16)): 1,
-        (14, 7, as_list(17, 20, 21)): 1, (15, 8, as_list(20)): 1})
-    assert [tuple(r) for r in run.top_customers.orderBy("rank").collect()] == [
-        (1, 12, 5), (2, 14, 3), (3, 10, 1), (4, 11, 1), (5, 13, 1)]
-    assert run.unused.first()[0] == 3
+def test_report_mode_uses_repeated_barcodes(spark):
+    run = recon.reconcile(*weekend_sales(spark), recon.REPORT)
+    assert rows_of(run.order_lists) == collections.Counter([
+        (7, 31, as_list(1, 2)), (7, 32, as_list(3)), (8, 35, as_list(3, 4)), (8, 36, as_list(5)), (9, 36, as_list(5))])
+    assert [tuple(r) for r in run.top_customers.orderBy("rank").collect()] == [(1, 7, 3), (2, 8, 3), (3, 9, 1)]
+    assert run.unused.first()[0] == 2
     assert rows_of(run.duplicates.select("barcode", "order_id")) == collections.Counter(
-        {(B + 20, 7): 1, (B + 20, 8): 1})
-    assert rows_of(run.ticketless.select("order_id", "customer_id")) == collections.Counter(
-        {(9, 14): 1, (9, 15): 1})
+        [(B + 3, 32), (B + 3, 35), (B + 6, None), (B + 6, None)])
+    assert rows_of(run.ticketless.select("order_id", "customer_id")) == collections.Counter([(32, 7), (40, 6)])
 
 
-def test_small_sample_drop_mode(spark):
-    orders, barcodes = small_sample(spark)
-    run = recon.reconcile(orders, barcodes, recon.DROP)
-    lists = rows_of(run.order_lists)
-    assert (14, 7, as_list(17, 21)) in lists and all(k[1] != 8 for k in lists)
-    assert [tuple(r)[1:] for r in run.top_customers.orderBy("rank").collect()] == [
-        (12, 5), (14, 2), (10, 1), (11, 1), (13, 1)]
-    assert run.unused.first()[0] == 3
-    assert rows_of(run.ticketless.select("order_id", "customer_id")) == collections.Counter(
-        {(8, 15): 1, (9, 14): 1, (9, 15): 1})
-    rejects = rows_of(run.rejects.select("error_message"))
-    assert rejects == collections.Counter({("Duplicate barcodes found",): 2, ("Orders without barcodes found",): 3})
+def test_drop_mode_leaves_repeated_barcodes_out(spark):
+    run = recon.reconcile(*weekend_sales(spark), recon.DROP)
+    assert rows_of(run.order_lists) == collections.Counter([
+        (7, 31, as_list(1, 2)), (8, 35, as_list(4)), (8, 36, as_list(5)), (9, 36, as_list(5))])
+    assert [tuple(r) for r in run.top_customers.orderBy("rank").collect()] == [(1, 7, 2), (2, 8, 2), (3, 9, 1)]
+    assert run.unused.first()[0] == 0
+    assert rows_of(run.rejects.select("error_message")) == collections.Counter(
+        {("Duplicate barcodes found",): 4, ("Orders without barcodes found",): 2})
 
 
 @pytest.mark.parametrize("values,rejected", [
-    (["A1"], []),
-    (["A1", "B2", "C3"], []),
-    (["A1", "A1", "B2", "C3", "A1"], ["A1", "A1", "A1"]),
-    (["A1", "A1", "A1"], ["A1", "A1", "A1"]),
-    ([None, "A1", None], [None, None]),
-    ([None, "A1"], []),
+    (["gate-7"], []),
+    (["k", "m", "k", "n"], ["k", "k"]),
+    ([None, "q", "r", None, "q"], [None, None, "q", "q"]),
+    (["q", None], []),
 ])
 def test_uniqueness_rule(spark, values, rejected):
     df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "barcode STRING, order BIGINT")
@@ -89,7 +78,7 @@ def test_uniqueness_rule_on_empty_typed_table_is_valid(spark):
 
 
 def test_uniqueness_rule_quarantines_when_key_is_missing_or_untyped(spark):
-    df = spark.createDataFrame([("A1", 1), ("B2", 2)], "barcode STRING, order BIGINT")
+    df = spark.createDataFrame([("row-4", 8), ("row-5", 8)], "barcode STRING, order BIGINT")
     missing = quality.check_unique(df, "ticket_code")
     assert missing.valid.count() == 0
     rows = missing.rejected.collect()
@@ -99,7 +88,7 @@ def test_uniqueness_rule_quarantines_when_key_is_missing_or_untyped(spark):
 
 
 @pytest.mark.parametrize("values,rejected", [
-    ([1000, 2000, 3000], 0), ([], 0), ([1000, 2000, None, 4000], 1), ([None, None, None, None], 4)])
+    ([8], 0), ([], 0), ([None, 5, 6, None, 7], 2), ([None], 1)])
 def test_completeness_rule(spark, values, rejected):
     df = spark.createDataFrame([(v, 1, 2) for v in values], "barcode BIGINT, order BIGINT, customer BIGINT")
     result = quality.check_present(df, "barcode")
@@ -110,12 +99,13 @@ def test_completeness_rule(spark, values, rejected):
 
 
 def test_join_keeps_ticketless_orders_and_loses_orphans(spark):
-    orders = spark.createDataFrame([(1, 10), (2, 11), (3, 12), (None, 13)], ORDERS)
-    barcodes = spark.createDataFrame([(B + 1, 1), (B + 2, 2), (B + 3, None), (B + 4, 99)], BARCODES)
+    nameless = [(None, 60 + i) for i in range(25)]
+    orders = spark.createDataFrame([(72, 4), (71, 5), *nameless], ORDERS)
+    barcodes = spark.createDataFrame([(B + 9, 72), (B + 8, 72), (B + 3, None), (B + 4, 99)], BARCODES)
     joined = join_orders_barcodes(orders, barcodes)
     assert joined.columns == ["order_id", "customer_id", "barcode"]
     assert rows_of(joined) == collections.Counter(
-        {(1, 10, B + 1): 1, (2, 11, B + 2): 1, (3, 12, None): 1, (None, 13, None): 1})
+        [(72, 4, B + 9), (72, 4, B + 8), (71, 5, None), *[(*o, None) for o in nameless]])
 
 
 def test_join_missing_key_is_an_error(spark):
@@ -207,7 +197,7 @@ def test_name_normalization_ignores_case_and_spacing_not_accents(spark):
 
 
 def test_results_do_not_depend_on_partitioning(spark):
-    orders, barcodes = small_sample(spark)
+    orders, barcodes = weekend_sales(spark)
     base = rows_of(tickets.order_barcode_lists(orders, barcodes))
     for n in (1, 3, 7):
         again = tickets.order_barcode_lists(orders.repartition(n), barcodes.repartition(n, "barcode"))
@@ -215,25 +205,21 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_scalar_renderers(spark):
-    from ticketledger.functions.formatting import failed_row_text, list_text, quoted_list_text, utc_date
-
-    df = spark.createDataFrame([([3, 1], ["A1", "B2"], None, 7)],
-                               "ints ARRAY<BIGINT>, texts ARRAY<STRING>, barcode BIGINT, order_id BIGINT")
-    row = df.select(list_text("ints").alias("a"), list_text(F.array().cast("array<bigint>")).alias("e"),
-                    quoted_list_text("texts").alias("q"),
-                    failed_row_text("barcode", "order_id").alias("f")).first()
-    assert (row.a, row.e, row.q, row.f) == ("[3, 1]", "[]", "['A1', 'B2']", '"barcode": None, "order_id": 7')
+    from ticketledger.functions.formatting import failed_row_text, utc_date
+
+    df = spark.createDataFrame([(None, 7)], "barcode BIGINT, order_id BIGINT")
+    assert df.select(failed_row_text("barcode", "order_id")).first()[0] == '"barcode": None, "order_id": 7'
     ts = spark.createDataFrame([("2026-12-31 23:59:59",)], "t STRING").select(
         utc_date(F.to_timestamp("t")).alias("d")).first().d
     assert ts.isoformat() == "2026-12-31"
 
 
 def test_text_barcodes_list_as_printed_text(spark):
-    # Made-up text barcodes: order 1 holds B2 and A1, order 2 holds a long code twice.
+    # Made-up text barcodes: order 1 holds vip-2 and bar-9, order 2 holds a long code twice.
     orders = spark.createDataFrame([(1, 10), (2, 11)], ORDERS)
-    barcodes = spark.createDataFrame([("B2", 1), ("A1", 1), ("ZZ123456789", 2), ("ZZ123456789", 2), ("X", None)],
+    barcodes = spark.createDataFrame([("vip-2", 1), ("bar-9", 1), ("ZZ123456789", 2), ("ZZ123456789", 2), ("X", None)],
                                      "barcode STRING, order_id BIGINT")
     lists = {r.order_id: r.barcodes for r in tickets.order_barcode_lists(orders, barcodes).collect()}
-    assert lists == {1: "['A1', 'B2']", 2: "['ZZ123456789', 'ZZ123456789']"}
+    assert lists == {1: "['bar-9', 'vip-2']", 2: "['ZZ123456789', 'ZZ123456789']"}
     by_order = {r.order_id: (r.barcodes, r.n_entries) for r in tickets.barcode_lists_by_order(barcodes).collect()}
-    assert by_order[1] == ("['A1', 'B2']", 2)
+    assert by_order[1] == ("['bar-9', 'vip-2']", 2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 
 import pytest
 
@@ -66,7 +67,6 @@ def test_batch_report_writes_one_csv_per_good_batch(spark, case, scratch):
     out = f"{scratch}/batches"
     result = ub.upload_batch_report(spark, data_dir, out)
     assert rows_of(result) == ref.batch_lists(files)
-    import os
     folders = [d for d in os.listdir(f"{out}/order_lists") if d.startswith("output=")]
     assert len(folders) == len(ref.good_batches(files))
     assert all(d.endswith(".csv") and "_barcodes_" in d for d in folders)
@@ -101,3 +101,41 @@ def test_failure_reasons_on_made_up_files(spark):
                    "orders_X_2.csv": ("empty", None)}
     rows = {(r.file_name, r.line_no): (r.order_id, r.barcode) for r in scanned_rows(df).collect()}
     assert rows == {("barcodes_X_2.csv", 2): (7, 111), ("barcodes_X_2.csv", 4): (7, None)}
+
+
+def test_batches_without_tickets_and_failing_batches(spark, scratch):
+    # Made-up uploads: T1 is good but sells nothing, T2 lacks its orders file, both files of T3 fail.
+    files = {
+        "orders_20260101_1.csv": ["order_id,customer_id", "1,2"],
+        "barcodes_20260101_1.csv": ["barcode,order_id", "5,"],
+        "barcodes_20260101_2.csv": ["barcode,order_id", "5,1"],
+        "orders_20260101_3.csv": ["order_id,client", "1,2"],
+        "barcodes_20260101_3.csv": ["barcode,order_id"],
+    }
+    lines = spark.createDataFrame([(f, i + 1, t) for f, rows in files.items() for i, t in enumerate(rows)],
+                                  "file_name STRING, line_no INT, line STRING")
+    out = ub.write_batch_run(lines, f"{scratch}/out", stamp="20260102030405")
+    folder = f"{out.order_lists}/output=orders_20260101_1_barcodes_20260101_1_20260102030405.csv"
+    text, = [open(f"{folder}/{f}").read() for f in os.listdir(folder) if f.startswith("part-")]
+    assert text == "customer_id,order_id,barcodes\n"
+    assert ub.read_batch_order_lists(spark, out.order_lists).isEmpty()
+    failed = {r.batch: (r.failed_file, r.reason) for r in spark.read.parquet(out.failed_batches).collect()}
+    assert failed == {"20260101_2": ("orders_20260101_2.csv", "missing_file"),
+                      "20260101_3": ("barcodes_20260101_3.csv", "empty")}
+
+
+def test_lines_that_arrive_late_run_their_batch_again(spark, scratch):
+    from ticketledger.streaming.upload_stream import stream_upload_batches
+
+    # Made-up uploads: the barcodes file comes in two landings, with a restart between them.
+    def land(rows):
+        (spark.createDataFrame(rows, "file_name STRING, line_no INT, line STRING").coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/landing"))
+
+    orders, barcodes = "orders_20260101_1.csv", "barcodes_20260101_1.csv"
+    land([(orders, 1, "order_id,customer_id"), (orders, 2, "1,2"), (barcodes, 1, "barcode,order_id"), (barcodes, 2, "5,1")])
+    first = stream_upload_batches(spark, f"{scratch}/landing", f"{scratch}/work")
+    assert rows_of(first) == collections.Counter([("20260101_1", 2, 1, "[5]")])
+    land([(barcodes, 3, "7,1"), (barcodes, 4, "6,1")])
+    again = stream_upload_batches(spark, f"{scratch}/landing", f"{scratch}/work")
+    assert rows_of(again) == collections.Counter([("20260101_1", 2, 1, "[5, 6, 7]")])

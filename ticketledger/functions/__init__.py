@@ -2,11 +2,10 @@
 
 from ticketledger.functions.formatting import (
     failed_row_text,
-    list_text,
     normalized_name,
     stripped_name,
     utc_date,
     utc_month,
 )
 
-__all__ = ["failed_row_text", "list_text", "normalized_name", "stripped_name", "utc_date", "utc_month"]
+__all__ = ["failed_row_text", "normalized_name", "stripped_name", "utc_date", "utc_month"]

@@ -16,17 +16,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def list_text(values: Column | str) -> Column:
-    """Render an array of integers as '[1, 2, 3]'; an empty array gives '[]'."""
-    return F.concat(F.lit("["), F.array_join(_col(values).cast("array<string>"), ", "), F.lit("]"))
-
-
-def quoted_list_text(values: Column | str) -> Column:
-    """Render an array of strings as "['A1', 'B2']", as a list of text values is printed."""
-    quoted = F.transform(_col(values).cast("array<string>"), lambda v: F.concat(F.lit("'"), v, F.lit("'")))
-    return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
-
-
 def failed_row_text(*names: str) -> Column:
     """Render columns as '"name": value, ...' with None for null and no quotes around values."""
     parts = [
@@ -38,12 +27,12 @@ def failed_row_text(*names: str) -> Column:
 
 def stripped_name(name: Column | str) -> Column:
     """A name with surrounding whitespace (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(_col(name), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(name), r"(?U)^\s+|\s+$", "")
 
 
 def normalized_name(name: Column | str) -> Column:
     """Trimmed, each whitespace run turned into one space, lower-cased."""
-    return F.lower(F.regexp_replace(stripped_name(name), r"\s+", " "))
+    return F.lower(F.regexp_replace(stripped_name(name), r"(?U)\s+", " "))
 
 
 def utc_date(ts: Column | str) -> Column:

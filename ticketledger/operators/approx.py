@@ -61,9 +61,9 @@ def heavy_customers(orders: DataFrame, barcodes: DataFrame, share: float = 0.01)
     """Customers holding at least `share` of all tickets, with their ticket counts.
 
     Counts are exact: the grouped count is already combined map-side, so a
-    sketch would save no shuffle. The total is one number computed first.
+    sketch would save no shuffle.
     """
     counts = customer_ticket_counts(orders, barcodes)
-    total = counts.agg(F.coalesce(F.sum("total_barcodes"), F.lit(0))).first()[0]
-    return (counts.where(F.col("total_barcodes") >= F.lit(share * total))
+    total = counts.agg(F.coalesce(F.sum("total_barcodes"), F.lit(0))).scalar()
+    return (counts.where(F.col("total_barcodes") >= share * total)
             .select("customer_id", F.col("total_barcodes").cast("double").alias("est_tickets")))

@@ -72,8 +72,14 @@ def duplicate_rows(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def unique_rows(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rows whose key value is held by that row alone; no copy of a repeat survives."""
-    return _join_repeated(df, key, by, "left_anti")
+    """Rows whose key value is held by that row alone; no copy of a repeat survives.
+
+    A row alone with its key is its own group, so one grouping finds and returns it.
+    """
+    cols = [*_by(by), key]
+    rest = [F.first(c).alias(c) for c in df.columns if c not in cols]
+    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"), *rest)
+            .where("_rows = 1").select(*df.columns))
 
 
 def flag_unique(df: DataFrame, key: str, by: Sequence[str] = (), flag: str = "is_valid") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketledger.functions.formatting import normalized_name, stripped_name, utc_date, utc_month
-from ticketledger.operators.skew import skew_join
+from ticketledger.operators.skew import key_counts, skew_join
 from ticketledger.operators.tickets import order_owners, tickets_per_order, top_n
 
 DOUBLE_SOLD = "double_sold"
@@ -56,7 +56,9 @@ def barcode_status(barcodes: DataFrame, orders: DataFrame) -> DataFrame:
                         F.max(F.col("order_id").isNull().cast("int")).alias("_has_unused")))
     known = order_keys(orders).select(F.col("order_id").alias("_some_order"), F.lit(True).alias("_known"))
     status = status_label(F.col("n_orders"), F.col("_has_unused") == 1, F.col("_known"))
-    return (skew_join(per_barcode, known, ["_some_order"], "left")
+    # Rows per order bound the barcodes per order, and are cheaper to count.
+    counts = key_counts(barcodes.select(F.col("order_id").alias("_some_order")), ["_some_order"])
+    return (skew_join(per_barcode, known, ["_some_order"], "left", counts=counts)
             .select("barcode", "n_rows", F.col("n_orders").cast("bigint").alias("n_orders"),
                     status.alias("status")))
 
@@ -110,7 +112,7 @@ def customer_ticket_trend(orders: DataFrame, barcodes: DataFrame) -> DataFrame:
     owners = (orders.where(F.col("order_id").isNotNull())
               .groupBy("order_id", "customer_id", utc_month("ordered_at").alias("month"))
               .agg(F.count(F.lit(1)).alias("_copies")))
-    credited = skew_join(owners, tickets_per_order(barcodes), ["order_id"], "inner")
+    credited = owners.join(tickets_per_order(barcodes), "order_id")
     return (credited.groupBy("customer_id", "month")
             .agg(F.countDistinct("order_id").alias("orders_with_tickets"),
                  F.sum(F.col("_copies") * F.col("tickets")).alias("tickets"))

@@ -4,7 +4,7 @@
 (a bulk order, the null barcode, a reseller) to a right side with few rows
 per key. Rows per left key are counted first (combined map-side, so the
 count itself is never skewed). A key with more than HOT_KEY_ROWS rows gets
-ceil(rows / HOT_KEY_ROWS) salts: its left rows are spread over the salts by
+a salt for each HOT_KEY_ROWS of them: its left rows are spread over the salts by
 a hash and its right rows are copied once per salt, so each salt joins a
 bounded slice and every left row still meets all right rows of its key.
 Keys below the limit take salt 0 and join as usual.
@@ -17,8 +17,7 @@ joins on an upload's file or batch are followed by aggregations that
 inherit the join's partitioning; in both cases only salting splits a hot key.
 
 The table of hot keys is broadcast. Its size is bounded by construction:
-each hot key holds more than HOT_KEY_ROWS left rows, so there are at most
-(left rows / HOT_KEY_ROWS) of them, a few thousand for a trillion rows.
+each hot key holds more than one in MAX_HOT_KEYS of the left rows.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 # Left rows of one key that one task may take; keys above it are split.
 HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 1_000
 
 
 def _hot_cond(keys: Sequence[str]) -> Column:
@@ -47,14 +47,15 @@ def key_counts(left: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def hot_keys(left: DataFrame, keys: Sequence[str], limit: int | None = None,
              counts: DataFrame | None = None) -> DataFrame:
-    """Keys of `left` holding more than `limit` rows, with their salt count.
+    """Keys of `left` holding more than `limit` rows and one in MAX_HOT_KEYS of all, with their salt count.
 
     `counts` may pass key_counts(left, keys) when the caller already holds it,
     so that Spark computes the count once for both uses.
     """
     limit = limit or HOT_KEY_ROWS
     sizes = counts if counts is not None else key_counts(left, keys)
-    return sizes.where(F.col("_rows") > limit).select(
+    share = sizes.agg(F.coalesce(F.sum("_rows") / MAX_HOT_KEYS, F.lit(0))).scalar()
+    return sizes.where((F.col("_rows") > limit) & (F.col("_rows") > share)).select(
         *keys, F.ceil(F.col("_rows") / F.lit(limit)).cast("int").alias("_salts"))
 
 

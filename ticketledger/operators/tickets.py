@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ticketledger.operators.skew import skew_join
 
 # Lists are built from ranges of 2**LIST_CHUNK_BITS barcode values. A range
 # holds at most that many distinct barcodes, so no task sorts more than that
@@ -150,6 +149,9 @@ def order_barcode_lists(orders: DataFrame, barcodes: DataFrame, by: Sequence[str
               .select(*_by(by), "customer_id", "order_id", "_chunk",
                       _chunk_text(F.col("_values"), is_text(barcodes)).alias("_text"),
                       F.size("_values").alias("_n")))
+    # Without a partitioning of its own, the assembly would reuse the join's, and Spark
+    # could not split a bulk order's join. Here only rendered text meets in one task.
+    pieces = pieces.repartition(*_by(by), "customer_id", "order_id")
     lists = _assemble(pieces, [*_by(by), "customer_id", "order_id"])
     cols = [*_by(by), "customer_id", "order_id", "barcodes"]
     return lists.select(*cols, "n_entries") if with_counts else lists.select(*cols)
@@ -176,7 +178,7 @@ def barcode_lists_by_order(barcodes: DataFrame, by: Sequence[str] = ()) -> DataF
 def customer_ticket_counts(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(customer_id, total_barcodes): tickets per customer; customers without tickets are absent."""
     keys = [*_by(by), "order_id"]
-    credited = skew_join(order_owners(orders, by), tickets_per_order(barcodes, by), keys, "inner")
+    credited = order_owners(orders, by).join(tickets_per_order(barcodes, by), keys)
     return (credited.groupBy(*_by(by), "customer_id")
             .agg(F.sum(F.col("owner_copies") * F.col("tickets")).cast("bigint").alias("total_barcodes")))
 
