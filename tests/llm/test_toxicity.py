@@ -25,7 +25,8 @@ def documents(seed, n):
 
 def test_held_out_accuracy(spark):
     schema = "doc_id long, text string, toxic int"
-    model = train_toxicity(spark.createDataFrame(documents(1, 1500) + [(-1, None, 1), (-2, "x", None)], schema))
+    df = spark.createDataFrame(documents(1, 1500) + [(-1, None, 1), (-2, "x", None), (None, "x", 1)], schema)
+    model = train_toxicity(df, df)
     held = documents(2, 400)
     scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(held, schema), model).collect()}
     right = sum((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in held)
@@ -35,6 +36,6 @@ def test_held_out_accuracy(spark):
 def test_odd_rows_and_one_sided_labels(spark):
     schema = "doc_id long, text string, toxic int, score string"
     df = spark.createDataFrame([(None, None, 1, ""), (1, "", 1, ""), (1, "aa bb", 1, ""), (2, "é" * 50_000, 1, "")], schema)
-    model = train_toxicity(df)
+    model = train_toxicity(df, df)
     assert sorted(r.score for r in score_toxicity(df, model).collect()) == [0, 0, 0, 0]
-    assert score_toxicity(df.limit(0), train_toxicity(df.limit(0))).collect() == []
+    assert score_toxicity(df.limit(0), train_toxicity(df.limit(0), df)).collect() == []

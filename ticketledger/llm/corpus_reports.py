@@ -70,7 +70,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_corpus(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = score_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, train_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -43,22 +43,45 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self.ignores_case = self._ids("A") == self._ids("a")
         self.clear()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def clear(self) -> None:
         self.known: dict[int, int] = {}
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _learn(self, hashes: list[int], ids: np.ndarray, ends: np.ndarray) -> None:
         self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes))))
-        ends = np.cumsum([len(x) for x in found]) + self.first[-1]
-        self.first = np.concatenate((self.first, ends))
-        self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.uint32)))
+        self.first = np.concatenate((self.first, ends + self.first[-1]))
+        self.ids = np.concatenate((self.ids, ids.astype(np.uint32)))
+
+    def learn(self, words: dict[int, str]) -> None:
+        """Encode new words. Those of letters alone go many at a time, as each ends in one end-of-word token."""
+        plain = [h for h, w in words.items() if w.isalpha()]
+        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
+        found = self.tokenizer.encode_batch_fast([" ".join(map(words.get, g)) for g in groups], add_special_tokens=False)
+        done, ids, ends = [], [], []
+        for group, encoded in zip(groups, found):
+            end = np.flatnonzero(self.ends[encoded.ids]) + 1
+            if len(end) == len(group) and end[-1] == len(encoded.ids):
+                done += group
+                ends.append(end + sum(map(len, ids)))
+                ids.append(np.array(encoded.ids))
+        if done:
+            self._learn(done, np.concatenate(ids), np.concatenate(ends))
+        rest = list(words.keys() - set(done))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([words[h] for h in rest], add_special_tokens=False)]
+        self._learn(rest, np.array([i for x in found for i in x]), np.cumsum([len(x) for x in found], dtype=np.int64))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, end_id after each, and where each text's begin and end."""
-        words = find_words(data, offsets)
+        words = find_words(data, offsets, lower=self.ignores_case)
         codes, distinct = pd.factorize(words.hashes)
         if len(self.known) > CACHED_WORDS:
             self.clear()
@@ -68,8 +91,8 @@ class WordTokens:
             sample = np.zeros(len(keys), np.int64)
             sample[codes] = np.arange(len(codes))
             raw = data.tobytes()
-            self.learn([keys[i] for i in new], [
-                raw[a:b].decode() for a, b in zip(words.starts[sample[new]].tolist(), words.ends[sample[new]].tolist())])
+            spans = zip(new, words.starts[sample[new]].tolist(), words.ends[sample[new]].tolist())
+            self.learn({keys[i]: raw[a:b].decode() for i, a, b in spans})
         entry = np.array([self.known[h] for h in keys], np.int64)[codes]
         start, size = self.first[entry], self.first[entry + 1] - self.first[entry]
         text = words.text_of_word()

@@ -27,6 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketledger.llm.tables import work_tables
 from ticketledger.llm.words import find_words, text_chunks
 
 ORDINARY_BYTES = 60_000
@@ -49,6 +50,12 @@ def coded(word: str) -> bytes:
     return b"".join(_triple(word[i:i + 3]) for i in range(len(word) - 2))
 
 
+def _stems(word: str) -> list[str]:
+    """All runs of four letters, a leading and a trailing space included."""
+    word = f" {word} "
+    return [word[i:i + 4] for i in range(len(word) - 3)]
+
+
 def _content(words: list[str], size: int) -> bytes:
     """As many of the words, given from common to rare, as fit; the most common stand last, where matches cost least."""
     parts, used = [], 0
@@ -64,6 +71,7 @@ def _content(words: list[str], size: int) -> bytes:
 class ToxicityModel:
     ordinary: bytes
     toxic: bytes
+    stems: frozenset[str] = frozenset()
     weights: np.ndarray | None = None
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -95,7 +103,8 @@ def _features(batches: Iterator[pa.RecordBatch], model) -> Iterator[tuple[pa.Arr
     primer, gains = model.ordinary[-PRIMER_BYTES:], {}
 
     def gain(word: bytes) -> int:
-        windows = [primer + coded(w) for w in _TOKEN.findall(word.decode().lower())]
+        # A match pays from two letter triples on, so other words need no compression.
+        windows = [primer + coded(w) for w in _TOKEN.findall(word.decode().lower()) if not model.stems.isdisjoint(_stems(w))]
         return max((len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows), default=0)
 
     for batch in batches:
@@ -132,19 +141,22 @@ def _fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   max_documents: int = 20_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic", max_documents: int = 20_000) -> ToxicityModel:
     """Fit the dictionaries and the score to at most max_documents labelled documents (1 toxic, 0 ordinary).
 
-    The documents are chosen by a hash of their text; two thirds make the dictionaries, the rest the score.
-    Copies count once. Rows with a null text or label are skipped. Unless there are both
-    kinds of documents, the model scores every text 0.
+    labels has id_col and label_col. The documents are chosen by a hash of their id; by a hash of their
+    text, two thirds make the dictionaries and the rest the score. Copies count once. Null ids, texts and labels are
+    skipped. Unless there are both kinds of documents, the model scores every text 0.
     """
-    spark = labelled.sparkSession
-    order = F.xxhash64(F.col("text"), F.lit(7))
-    chosen = (labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-              .where("text is not null and label in (0, 1)").groupBy("text").agg(F.max("label").alias("label"))
-              .orderBy(order).limit(max_documents).withColumn("part", F.pmod(order, F.lit(3))))
+    spark = docs.sparkSession
+    wanted = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+              .where("id is not null and label in (0, 1)").orderBy(F.xxhash64("id"), "id").limit(max_documents))
+    # max_documents bounds the size of the broadcast.
+    chosen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+              .join(F.broadcast(wanted), "id").groupBy("text").agg(F.max("label").alias("label"))
+              .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(3))))
+    chosen = work_tables(spark, "toxicity")(chosen, "labelled")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     totals = {r.label: r.n for r in chosen.where("part > 0").groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(totals) < 2:
@@ -156,7 +168,8 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     marks = (F.col("toxic") >= max(3, totals[1] // 200)) & (
         F.col("toxic") / totals[1] > 20 * (F.col("ordinary") + 0.5) / totals[0])
     marking = [r.word for r in counts.where(marks).orderBy(F.desc("toxic"), "word").limit(TOXIC_BYTES // 4).select("word").collect()]
-    model = ToxicityModel(_content(common, ORDINARY_BYTES), _content(marking, TOXIC_BYTES))
+    model = ToxicityModel(_content(common, ORDINARY_BYTES), _content(marking, TOXIC_BYTES),
+                          frozenset(x for w in marking for x in _stems(w)))
 
     shared = spark.sparkContext.broadcast(model)
 
