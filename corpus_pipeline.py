@@ -22,8 +22,7 @@ from ticketledger.llm.toxicity import score_toxicity, train_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic."""
-    labels = read_corpus(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, read_corpus(spark, data_dir, "labels"))
     toxic = score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
