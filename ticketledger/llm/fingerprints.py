@@ -90,15 +90,19 @@ def edit_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     save = work_tables(docs.sparkSession, "edit-fingerprints")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     third = F.floor(F.length("text") / 3).cast("int")
-    sizes = texts.where("id is not null").groupBy("id").agg(F.max(third).alias("third"))
+    # Both joins below take the texts by id, so Spark moves them once.
+    named = texts.where("id is not null")
+    sizes = named.groupBy("id").agg(F.max(third).alias("third"))
     wanted = _next_ids(sizes, save).select(F.col("id").alias("to"), "third", F.col("next_id").alias("id"))
-    given = (texts.join(wanted, "id")
+    given = (named.join(wanted, "id")
              .select(F.col("to").alias("id"), F.expr("left(text, third)").alias("given"),
                      fingerprint(F.col("text")).alias("next_sketch"))
              .dropDuplicates(["id"]))
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"),
                       F.coalesce(F.expr("left(given, cast(floor(length(text) / 3) as int))"), F.lit("")))
-    return (texts.join(given, "id", "left")
+    alone = texts.where("id is null").select("*", F.lit(None).cast("string").alias("given"),
+                                             F.lit(None).cast("array<bigint>").alias("next_sketch"))
+    return (named.join(given, "id", "left").unionByName(alone)
             .select("id", "text", edited.alias("edited_text"), "next_sketch")
             .select(F.col("id").alias(id_col), F.length("text").cast("long").alias("n_chars"), "edited_text",
                     fingerprint(F.col("text")).alias("sketch"), fingerprint(F.col("edited_text")).alias("edited_sketch"),
