@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-TABLES = ("customers", "ticket_orders", "ticket_barcodes", "upload_lines")
+TABLES = ("customers", "ticket_orders", "ticket_barcodes", "upload_lines", "last_ticket_orders", "last_ticket_barcodes")
 
 
 def tables_in(data_root: str, name: str) -> str:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import pytest
 
+from ticketledger.plans import relational_load as rl
+from ticketledger.plans import run_changes as rc
 from ticketledger.plans import table_reports as tr
 from tests.oracle import assert_same, tables_in
 
@@ -53,6 +55,9 @@ REPORTS = [
     ("ticket_run_summary", tr.ticket_run_summary, tr.TICKET_RUN_SUMMARY_SQL),
     ("input_row_counts", tr.input_row_counts, tr.INPUT_ROW_COUNTS_SQL),
     ("rejects_report", tr.rejects_report, tr.REJECTS_REPORT_SQL),
+    ("input_changes_since_last_run", rc.input_changes_since_last_run, rc.INPUT_CHANGES_SINCE_LAST_RUN_SQL),
+    ("order_lists_incremental_export", rc.order_lists_incremental_export, rc.ORDER_LISTS_INCREMENTAL_EXPORT_SQL),
+    ("relational_tables_load", rl.relational_tables_load, rl.RELATIONAL_TABLES_LOAD_SQL),
 ]
 
 

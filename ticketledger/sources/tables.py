@@ -14,11 +14,15 @@ ORDERS = "ticket_orders"
 BARCODES = "ticket_barcodes"
 CUSTOMERS = "customers"
 UPLOAD_LINES = "upload_lines"
+LAST_ORDERS = "last_ticket_orders"
+LAST_BARCODES = "last_ticket_barcodes"
 
 SCHEMAS = {
     ORDERS: "order_id BIGINT, customer_id BIGINT, ordered_at TIMESTAMP",
     BARCODES: "barcode BIGINT, order_id BIGINT, issued_at TIMESTAMP",
     CUSTOMERS: "customer_id BIGINT, customer_name STRING",
+    LAST_ORDERS: "order_id BIGINT, customer_id BIGINT",
+    LAST_BARCODES: "barcode BIGINT, order_id BIGINT",
     UPLOAD_LINES: "file_name STRING, line_no INT, line STRING",
 }
 
