@@ -187,13 +187,3 @@ def join_counts(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = ())
     aggs = [F.coalesce(joined, F.lit(0)).cast("bigint").alias("joined_rows"),
             F.coalesce(ticketless, F.lit(0)).cast("bigint").alias("ticketless_rows")]
     return per_order.groupBy(*_by(by)).agg(*aggs) if by else per_order.agg(*aggs)
-
-
-def list_counts(orders: DataFrame, barcodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Number of order lists and of entries across them, from the per-order counts."""
-    keys = [*_by(by), "order_id"]
-    credited = order_owners(orders, by).join(tickets_per_order(barcodes, by), keys)
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("order_lists"),
-            F.coalesce(F.sum(F.col("owner_copies") * F.col("tickets")), F.lit(0)).cast("bigint")
-            .alias("tickets_listed")]
-    return credited.groupBy(*_by(by)).agg(*aggs) if by else credited.agg(*aggs)
