@@ -31,7 +31,7 @@ TAIL_PARTS = 16
 # Pieces per task of a later round, for each token of a sequence. A task leaves fewer
 # than 6 for each, so every round has far fewer pieces than the one before.
 ROUND_PIECES = 50
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 
 
 class WordTokens:
@@ -118,7 +118,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, en
     words = WordTokens(tokenizer)
     for batch in batches:
         ids = batch.column(0)
-        for row, end, data, offsets in text_chunks(batch.column(1), 1 << 21):
+        for row, end, data, offsets in text_chunks(batch.column(1)):
             tokens, first = words.encode(data, offsets, end_id)
             raw = memoryview(tokens.astype("<u4").view(np.uint8))
             doc, start, length, crc = [], [], [], []

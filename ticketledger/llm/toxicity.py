@@ -35,7 +35,7 @@ TOXIC_BYTES = 16_000
 PRIMER_BYTES = 128
 LEVEL = 13
 GAINS = (3, 5, 7, 9)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 _TOKEN = re.compile(r"[^\W_]+")
 
 
@@ -108,7 +108,7 @@ def _features(batches: Iterator[pa.RecordBatch], model) -> Iterator[tuple[pa.Arr
         return max((len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows), default=0)
 
     for batch in batches:
-        for row, end, data, offsets in text_chunks(batch.column(1), 1 << 21):
+        for row, end, data, offsets in text_chunks(batch.column(1)):
             words = find_words(data, offsets, lower=True)
             codes, distinct = pd.factorize(words.hashes)
             sample = np.zeros(len(distinct), np.int64)
