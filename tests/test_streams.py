@@ -93,7 +93,7 @@ def test_upload_stream_runs_each_batch_once_both_files_are_in(spark, data_root,
     want = rows_of(ub.upload_batch_order_lists(spark, data_dir))
     assert final == want
     assert sum(partial.values()) < sum(final.values())
-    done = collections.Counter(r[0] for r in spark.read.parquet(f"{work}/completed").select("batch").collect())
+    done = collections.Counter(r[0] for r in spark.read.parquet(f"{work}/runs").select("batch").collect())
     assert all(v == 1 for v in done.values())
 
 
