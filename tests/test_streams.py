@@ -97,6 +97,25 @@ def test_upload_stream_runs_each_batch_once_both_files_are_in(spark, data_root,
     assert all(v == 1 for v in done.values())
 
 
+def test_rejects_stream_appends_first_rows_late_and_resumes(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    orders = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "order_id BIGINT, customer_id BIGINT")
+
+    def land(rows):  # made-up barcodes rows, one file per landing
+        (spark.createDataFrame([(b, o, None) for b, o in rows], "barcode BIGINT, order_id BIGINT, issued_at TIMESTAMP")
+         .coalesce(1).write.mode("append").parquet(landing))
+
+    land([(5, 1), (6, 2), (None, 1)])
+    first = [tuple(r)[:4] for r in bs.stream_rejects_report(spark, landing, orders, work).collect()]
+    ticketless = [("Orders without barcodes found", None, 1, c) for c in (10, 11)]
+    assert sorted(first, key=str) == ticketless
+    land([(5, None), (7, 2)])
+    land([(5, 3), (None, None)])
+    both = [("Duplicate barcodes found", b, o, None) for b, o in ((5, 1), (5, None), (5, 3), (None, 1), (None, None))]
+    got = [tuple(r)[:4] for r in bs.stream_rejects_report(spark, landing, orders, work).collect()]
+    assert sorted(got, key=str) == sorted(both + ticketless, key=str)
+
+
 def test_upsert_table_compacts_and_keeps_latest_rows(spark, tmp_path):
     from ticketledger.streaming.upserts import UpsertTable
     from pyspark.sql.types import _parse_datatype_string

@@ -14,11 +14,17 @@ and processes only files that arrived since.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from ticketledger.functions.formatting import failed_row_text
+from ticketledger.operators.quality import DUPLICATE_BARCODES_MESSAGE, TICKETLESS_ORDERS_MESSAGE
 from ticketledger.operators.reports import order_keys, status_label
 from ticketledger.operators.tickets import LIST_CHUNK_BITS, assemble_lists, chunk_pieces, order_owners
 from ticketledger.session import ensure_checkpoint_dir
@@ -200,3 +206,46 @@ def stream_hourly_issuance(spark: SparkSession, source_dir: str, work_dir: str,
     _run(hourly.writeStream.outputMode("append").format("parquet").option("path", out), work_dir,
          "hourly_issuance")
     return spark.read.parquet(out)
+
+
+def _repeats(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A barcode's new rows once it has two or more, with its first row when the second arrives.
+
+    The state is the number of rows so far and the first row's order. Orders come
+    as text, since pandas would turn integers with nulls into inexact numbers.
+    """
+    seen, first = state.get if state.exists else (0, None)
+    for part in rows:
+        orders = part["order_id"].tolist()
+        if seen == 0:
+            first = orders[0]
+        if seen + len(orders) > 1:
+            new = [first, *orders] if seen == 1 else orders
+            yield pd.DataFrame({"barcode": [part["barcode"].iloc[0]] * len(new), "order_id": new}, dtype=object)
+        seen += len(orders)
+    state.update((seen, first))
+
+
+def stream_rejects_report(spark: SparkSession, source_dir: str, orders: DataFrame, work_dir: str,
+                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Rejected rows, appended in the micro-batch that shows them to be invalid.
+
+    These are all rows of a repeated barcode (null is one value), and each pair of a row
+    without a barcode and a row of its order. Orders that no row matches yet are not reported.
+    """
+    columns = ["error_message", "barcode", "order_id", "customer_id", "failed_row"]
+    out = f"{work_dir}/rejects"
+    rows = barcode_stream(spark, source_dir, files_per_trigger)
+    repeated = (rows.select(F.col("barcode").cast("string"), F.col("order_id").cast("string")).groupBy("barcode")
+                .applyInPandasWithState(_repeats, "barcode STRING, order_id STRING", "seen BIGINT, first STRING",
+                                        "append", GroupStateTimeout.NoTimeout)
+                .select(F.lit(DUPLICATE_BARCODES_MESSAGE).alias("error_message"), F.col("barcode").cast("bigint"),
+                        F.col("order_id").cast("bigint"), F.lit(None).cast("bigint").alias("customer_id"),
+                        failed_row_text("barcode", "order_id").alias("failed_row")))
+    buyers = static_side(orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id"))
+    ticketless = (rows.where(F.col("barcode").isNull()).join(buyers, "order_id")
+                  .select(F.lit(TICKETLESS_ORDERS_MESSAGE).alias("error_message"), "barcode", "order_id", "customer_id",
+                          failed_row_text("order_id", "customer_id", "barcode").alias("failed_row")))
+    _run(repeated.unionByName(ticketless).select(*columns).writeStream.outputMode("append")
+         .format("parquet").option("path", out), work_dir, "rejects")
+    return spark.read.parquet(out)
