@@ -32,16 +32,19 @@ def _runs(lines: Column, n: int) -> Column:
         *[F.get(lines, i + k)["hash"] for k in range(n)]))).otherwise(F.array().cast("array<bigint>"))
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:
-    """Each document without its repeated lines: (id_col, n_lines, n_removed, kept_text).
+def line_count(text: Column) -> Column:
+    """How many lines hold more than white space."""
+    return F.coalesce(F.size(_lines(text)), F.lit(0)).cast("long")
 
-    A line goes when it lies in a run of min_lines lines (2 at least) that also stands earlier: in a
-    document with a smaller id, or further up in the same one. Blank lines don't count
-    and stay. Lines are compared without case and spacing, and are judged on the input texts.
 
-    A null text stays null and has no lines. A row with a null id keeps all its lines. Rows that
-    repeat an id must repeat its text; they count as one document, and each comes back. Other columns are ignored.
-    """
+def drop_lines(text: Column, gone: Column) -> Column:
+    """The text without the lines at the given places; all of it for a null list."""
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i))
+    return F.when(gone.isNull(), text).otherwise(F.array_join(kept, "\n"))
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:
+    """(id_col, gone) for documents with repeated lines: the places, from 0, of the lines to drop; see remove_repeated_lines."""
     save = work_tables(docs.sparkSession, "repeated-lines")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     lines = save(texts.where("id is not null").select("id", _lines(F.col("text")).alias("lines"))
@@ -65,11 +68,21 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .groupBy("id").agg(F.collect_set("at").alias("later")))
     covered = F.array_distinct(F.flatten(F.transform("later", lambda p: F.transform(
         F.slice("lines", p + 1, min_lines), lambda x: x["at"]))))
-    gone = lines.join(later, "id").select("id", covered.alias("gone"))
-
-    split = F.split("text", "\n")
-    kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("gone", i)), "\n")
-    return (texts.join(gone, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce(F.size(_lines(F.col("text"))), F.lit(0)).cast("long").alias("n_lines"),
-                    F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
-                    F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("kept_text")))
+    return save(lines.join(later, "id").select(F.col("id").alias(id_col), covered.alias("gone")), "gone")
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3) -> DataFrame:
+    """Each document without its repeated lines: (id_col, n_lines, n_removed, kept_text).
+
+    A line goes when it lies in a run of min_lines lines (2 at least) that also stands earlier: in a
+    document with a smaller id, or further up in the same one. Blank lines don't count
+    and stay. Lines are compared without case and spacing, and are judged on the input texts.
+
+    A null text stays null and has no lines. A row with a null id keeps all its lines. Rows that
+    repeat an id must repeat its text; they count as one document, and each comes back. Other columns are ignored.
+    """
+    text = F.col("text")
+    return (docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"))
+            .join(repeated_lines(docs, id_col, text_col, min_lines), id_col, "left")
+            .select(id_col, line_count(text).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
+                    drop_lines(text, F.col("gone")).alias("kept_text")))
