@@ -13,40 +13,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketledger.llm.jaccard_join import similar_documents
-from ticketledger.llm.line_dedup import remove_repeated_lines
+from ticketledger.llm.line_dedup import drop_lines, line_count, repeated_lines
 from ticketledger.llm.packing import pack_documents
 from ticketledger.llm.source_mix import mix_sources
 from ticketledger.llm.tables import read_corpus, work_tables
 from ticketledger.llm.toxicity import score_toxicity, train_toxicity
 
 
+def _decided(spark: SparkSession, decisions: DataFrame) -> DataFrame:
+    """A stage's decisions as a table, so that Spark knows their size before it joins them with the texts."""
+    return work_tables(spark, "corpus-decisions")(decisions, "decisions")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic."""
     model = train_toxicity(docs, read_corpus(spark, data_dir, "labels"))
-    toxic = score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
+    toxic = _decided(spark, score_toxicity(docs, model).where("score >= 0.5").select("doc_id"))
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the runs of lines that an earlier one holds; those with nothing else go."""
-    kept = remove_repeated_lines(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
-    left = F.when(F.col("n_removed").isNull(), F.col("text")).otherwise(F.col("kept_text"))
-    return (docs.join(kept, "doc_id", "left").where("n_removed is null or n_removed < n_lines")
-            .withColumn("n_chars", F.when(F.col("n_removed").isNull(), F.col("n_chars")).otherwise(F.length("kept_text")))
-            .withColumn("text", left).select(docs.columns))
+    text, gone = F.col("text"), F.col("gone")
+    return (docs.join(repeated_lines(docs), "doc_id", "left")
+            .where(gone.isNull() | (F.size(gone) < line_count(text)))
+            .withColumn("text", drop_lines(text, gone))
+            .withColumn("n_chars", F.when(gone.isNull(), F.col("n_chars")).otherwise(F.length("text")))
+            .select(docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    copies = similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    copies = _decided(spark, similar_documents(docs).where("doc_id != component_id").select("doc_id"))
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken"), "copies").dropDuplicates(["taken"])
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken"))).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    copies = _decided(spark, mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken"))
+                      .agg(F.max("copies").cast("int").alias("copies")))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
