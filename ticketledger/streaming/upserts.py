@@ -4,9 +4,10 @@ Each micro-batch writes its changed rows to the table's folder under
 batch_id=N, replacing that folder if the batch is replayed after a failure,
 so writes are idempotent. Readers see, for each key, the row of the highest
 batch id. Every `compact_every` batches the current table is also written
-whole as a snapshot under _snapshots/batch_id=N; readers start from the
-latest snapshot and the batches after it, so a read never scans more than
-one snapshot plus `compact_every` batches of changes.
+whole as a snapshot under _snapshots/batch_id=N, and then published by a row
+under _published. Readers start from the latest published snapshot and the
+batches after it, so a read never scans more than one snapshot plus
+`compact_every` batches of changes, and never a snapshot that a crash cut short.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ class UpsertTable:
             spark = rows.sparkSession
             (self._current(spark, upto=batch_id).select(*self._columns)
              .write.mode("overwrite").parquet(f"{self.path}/_snapshots/batch_id={batch_id}"))
+            (spark.createDataFrame([(batch_id,)], "snapshot BIGINT").coalesce(1)
+             .write.mode("overwrite").parquet(f"{self.path}/_published/{batch_id}"))
 
     def _log_schema(self) -> StructType:
         return StructType([*self.schema.fields, StructField("batch_id", LongType(), False)])
@@ -53,12 +56,13 @@ class UpsertTable:
             return None
 
     def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
-        snapshots = self._read(spark, f"{self.path}/_snapshots/batch_id=*")
-        if snapshots is None:
+        try:
+            published = spark.read.schema("snapshot BIGINT").parquet(f"{self.path}/_published/*")
+        except AnalysisException:
             return None
         if upto is not None:
-            snapshots = snapshots.where(F.col("batch_id") < upto)
-        return snapshots.agg(F.max("batch_id")).first()[0]
+            published = published.where(F.col("snapshot") < upto)
+        return published.agg(F.max("snapshot")).first()[0]
 
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         log = self._read(spark, f"{self.path}/batch_id=*")
