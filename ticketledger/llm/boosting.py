@@ -14,6 +14,7 @@ class BoostedTrees:
     depth: int = 3
     rounds: int = 40
     rate: float = 0.3
+    min_rows: int = 20
     base: float = 0.0
     trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
 
@@ -43,7 +44,10 @@ class BoostedTrees:
                 # A row goes left when its value is at most the limit of its bin.
                 gl = np.cumsum(np.bincount(bins[at, f], slope[at], len(edges) + 1))[:-1]
                 hl = np.cumsum(np.bincount(bins[at, f], curve[at], len(edges) + 1))[:-1]
+                left = np.cumsum(np.bincount(bins[at, f], minlength=len(edges) + 1))[:-1]
                 gain = gl ** 2 / (hl + 1) + (g - gl) ** 2 / (h - hl + 1) - g ** 2 / (h + 1)
+                # A few odd rows don't make a leaf of their own.
+                gain[(left < self.min_rows) | (len(at) - left < self.min_rows)] = 0
                 if len(gain) and gain.max() > best:
                     best, cut = gain.max(), (f, int(gain.argmax()))
             if cut:

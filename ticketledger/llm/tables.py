@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketledger.session import new_run_dir
 
@@ -26,3 +27,15 @@ def work_tables(spark: SparkSession, name: str) -> Callable[[DataFrame, str], Da
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+
+
+def bounded_sample(rows: DataFrame, n: int, *key: str) -> DataFrame:
+    """At most n rows, those with the least hash of the key columns.
+
+    A limit alone would take n rows from every task before it chooses. So rows are first
+    thinned by the same hash to about twice as many as asked for.
+    """
+    order, total = F.xxhash64(*key), rows.count()
+    if total > 2 * n + 1000:
+        rows = rows.where(order < int(-2 ** 63 + (2 * n + 1000) / total * 2 ** 64))
+    return rows.orderBy(order, *key).limit(n)

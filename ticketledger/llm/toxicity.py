@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketledger.llm.tables import work_tables
+from ticketledger.llm.tables import bounded_sample, work_tables
 from ticketledger.llm.words import find_words, text_chunks
 
 ORDINARY_BYTES = 60_000
@@ -150,8 +150,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     skipped. Unless there are both kinds of documents, the model scores every text 0.
     """
     spark = docs.sparkSession
-    wanted = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-              .where("id is not null and label in (0, 1)").orderBy(F.xxhash64("id"), "id").limit(max_documents))
+    wanted = bounded_sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+                            .where("id is not null and label in (0, 1)"), max_documents, "id")
     # max_documents bounds the size of the broadcast.
     chosen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
               .join(F.broadcast(wanted), "id").groupBy("text").agg(F.max("label").alias("label"))
