@@ -193,7 +193,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     tiles = (blocks.join(parts, "lead")
              .select("lead", "id", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
              .select("id", F.xxhash64("lead", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
-    # The list of tiles grows with the corpus, so it is never broadcast, on small inputs neither.
+    # The list of tiles grows with the corpus, so it is never broadcast, not even when it is small.
     links = save(texts.join(tiles.hint("merge"), "id").repartition("tile").sortWithinPartitions("tile", "id")
                  .mapInArrow(lambda b: _link_tiles(b, n, share), "a long, b long"), "links")
     groups = connected_components(links)
