@@ -42,7 +42,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and symbol measures of each document, and whether the quality rules keep it."""
-    return quality_verdicts(read_corpus(spark, data_dir, "documents"))
+    return quality_verdicts(read_corpus(spark, data_dir, "documents")).drop("kept_text")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from ticketledger.llm.tables import work_tables
 from ticketledger.llm.text_columns import SPACE, bind, word_array
 
 SYMBOLS = "#*$%&|<>"
+MAX_DOCUMENTS = 10
+MIN_LEFT = 0.3
 
 
 def repeated_words(words: Column) -> Column:
@@ -46,42 +48,61 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             }).drop("_words"))
 
 
-def depleted_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                       max_documents: int = 10, min_left: float = 0.3) -> DataFrame:
-    """(id_col, line_words, left_words) of documents that keep less than min_left of their words without frequent lines.
+def _even(line: Column) -> Column:
+    """A line in lower case, with digits as 0 and spacing evened out."""
+    return F.btrim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), r"[ \t-\r]+", " "))
+
+
+def frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                   max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """(id_col, frequent, line_words, left_words) of documents with frequent lines: the hashes of these, and the words with and without them.
 
     Lines are compared in lower case, with digits as 0 and spacing evened out. A
     line is frequent when more than max_documents documents with different texts
     hold it on one host; exact copies count once. It goes from all of these but the first (by id).
     """
-    line = F.regexp_replace(F.regexp_replace(F.lower(F.col("line")), r"\d", "0"), r"[ \t-\r]+", " ")
     lines = work_tables(docs.sparkSession, "line-frequency")(docs.where(F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                      F.xxhash64(text_col).alias("copy"), F.explode(F.split(text_col, "\n")).alias("line"))
-             .select("id", "host", "copy", F.btrim(line).alias("line")).where("line != ''")
+             .select("id", "host", "copy", _even(F.col("line")).alias("line")).where("line != ''")
              .select("id", "host", "copy", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words")), "lines")
     frequent = (lines.groupBy("host", "line", "copy").agg(F.min("id").alias("first"))
                 .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first"))
                 .where(F.col("documents") > max_documents).select("host", "line", "first"))
-    gone = lines.join(frequent, ["host", "line"]).where("id != first").groupBy("id").agg(F.sum("words").alias("gone"))
+    gone = (lines.join(frequent, ["host", "line"]).where("id != first")
+            .groupBy("id").agg(F.collect_set("line").alias("frequent"), F.sum("words").alias("gone")))
     total = lines.groupBy("id").agg(F.sum("words").alias("line_words"))
-    return (total.join(gone, "id").where(F.col("line_words") - F.col("gone") < min_left * F.col("line_words"))
-            .select(F.col("id").alias(id_col), "line_words", (F.col("line_words") - F.col("gone")).alias("left_words")))
+    return total.join(gone, "id").select(F.col("id").alias(id_col), "frequent", "line_words",
+                                         (F.col("line_words") - F.col("gone")).alias("left_words"))
+
+
+def _depleted(min_left: float) -> Column:
+    return F.col("left_words") < min_left * F.col("line_words")
+
+
+def depleted_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                       max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+    """(id_col, line_words, left_words) of documents that keep less than min_left of their words without frequent_lines."""
+    return frequent_lines(docs, id_col, text_col, host_col, max_documents).where(_depleted(min_left)).drop("frequent")
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                      min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
-    """Each document's measures, whether they fail the basic rules (base_failed), and whether it is kept.
+    """Each document's measures, whether they fail the basic rules (base_failed), whether it is kept, and its kept_text.
 
     A document fails with fewer than min_words words, or when more than max_repeated
     of them are repeated. It is also not kept when it is depleted (depleted_documents).
+    kept_text is the text without its frequent_lines, also for documents that are not kept.
 
     A null text has no words and fails. A null host counts as one without a name. A row with
     a null id is judged by the basic rules alone. Rows that repeat an id each come back, and their lines count together.
     """
     measured = text_measures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    depleted = depleted_documents(docs, id_col, text_col, host_col).select(F.col(id_col).alias("id"), F.lit(True).alias("depleted"))
+    marks = frequent_lines(docs, id_col, text_col, host_col).select(
+        F.col(id_col).alias("id"), "frequent", _depleted(MIN_LEFT).alias("depleted"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (measured.drop("text").withColumn("base_failed", failed).join(depleted, "id", "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull())
-            .drop("depleted").withColumnRenamed("id", id_col))
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("frequent", F.xxhash64(_even(line))))
+    return (measured.withColumn("base_failed", failed).join(marks, "id", "left")
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
+            .withColumn("kept_text", F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+            .drop("text", "frequent", "depleted").withColumnRenamed("id", id_col))
