@@ -26,10 +26,14 @@ def _decided(spark: SparkSession, decisions: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a model trained on the labelled ones doesn't find toxic."""
+    """Documents that a model trained on the labelled ones doesn't find toxic.
+
+    Every row is judged by its own text, also those with null or repeated ids.
+    """
     model = train_toxicity(docs, read_corpus(spark, data_dir, "labels"))
-    toxic = _decided(spark, score_toxicity(docs, model).where("score >= 0.5").select("doc_id"))
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    toxic = _decided(spark, score_toxicity(keyed, model, "row_key").where("score >= 0.5").select("row_key"))
+    return keyed.join(toxic, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +47,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    copies = _decided(spark, similar_documents(docs).where("doc_id != component_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Documents without an id come after all others (ids are below 2^62). Of rows that repeat both id and text
+    one stays. Different texts must not share an id: they would stay or go together.
+    """
+    from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("row_id", F.coalesce("doc_id", from_text)).withColumn("row_key", F.xxhash64("row_id", "text"))
+    copies = _decided(spark, similar_documents(keyed, "row_id").where("row_id != component_id").select("row_id"))
+    repeated = _decided(spark, keyed.groupBy("row_key").count().where("count > 1").select("row_key"))
+    # Only repeated rows are grouped, so the other texts needn't move.
+    single = keyed.join(repeated, "row_key", "left_anti")
+    firsts = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(firsts).join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
