@@ -16,6 +16,7 @@ from ticketledger.llm.jaccard_join import similar_documents
 from ticketledger.llm.line_dedup import remove_repeated_lines
 from ticketledger.llm.line_frequency import quality_verdicts
 from ticketledger.llm.packing import pack_documents
+from ticketledger.llm.pair_encoding import decode_ids, encode_texts
 from ticketledger.llm.personal_data import find_personal_data, span_list
 from ticketledger.llm.source_mix import mix_sources
 from ticketledger.llm.substring_dedup import remove_repeated_passages
@@ -82,3 +83,14 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(read_corpus(spark, data_dir, "documents"), n=3, threshold=0.9)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of each document, and digests of its ids and of the text that they decode to.
+
+    The environment variable TOKENIZER_DIR names the folder of the tokenizer's file.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = decode_ids(encode_texts(read_corpus(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
