@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from brute import odd_texts
 from ticketledger.llm import pair_encoding
-from ticketledger.llm.pair_encoding import PairVocabulary, decode_ids, encode_texts
+from ticketledger.llm.pair_encoding import PairVocabulary, decode, decode_ids, encode_texts, token_names
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +32,13 @@ def made_up_texts(count: int) -> list[str]:
 def test_ids_equal_those_of_merging_by_rank(path, monkeypatch):
     monkeypatch.setattr(pair_encoding, "CACHED_WORDS", 500)
     texts = made_up_texts(4000) + ["ab" * 20000 + " " + "Zoë, " * 5000]
-    plain, vocabulary = Tokenizer.from_file(path), PairVocabulary(path)
+    plain, vocabulary, names = Tokenizer.from_file(path), PairVocabulary(path), token_names(path)
     for start in range(0, len(texts), 300):
         part = texts[start:start + 300]
         for text, ids in zip(part, vocabulary.encode([t.encode() for t in part])):
             want = plain.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(ids, "<u4").tolist() == want, repr(text)
-            assert vocabulary.decode(ids) == plain.decode(want, skip_special_tokens=False)
+            assert decode(ids, names) == plain.decode(want, skip_special_tokens=False)
 
 
 def test_documents_round_trip(spark, path):

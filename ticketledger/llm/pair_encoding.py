@@ -65,9 +65,11 @@ class PairVocabulary(dict):
             raise ValueError(f"{path} is no plain BPE vocabulary")
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in added):
             raise ValueError(f"{path} has added tokens with rules of their own")
-        self.names = {i: token for token, i in model["vocab"].items()} | {t["id"]: t["content"] for t in added}
         self.added = {t["content"]: t["id"] for t in added}
-        self.added_pattern = re.compile("|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True)) or r"(?!)")
+        names = "|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True)) or r"(?!)"
+        self.added_pattern = re.compile(names)
+        # Words with added tokens, or white space other than the kinds that separate words here, go one by one.
+        self.special = re.compile(rf"[^\S ]|{names}")
         # The same rules without a vocabulary load in no time.
         bare = spec | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self.rules = Tokenizer.from_str(json.dumps(bare))
@@ -123,7 +125,7 @@ class PairVocabulary(dict):
                     return False
         return True
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    def encode_piece(self, piece: str) -> bytes:
         """Ids of one piece that tokens don't cross, in the vocabulary's byte characters."""
         if self.ends_words:
             piece = piece[:-1] + chr(ord(piece[-1]) + END_PLANE)
@@ -134,46 +136,39 @@ class PairVocabulary(dict):
                 last[at], sizes[at] = token, size
         ids, at = [], len(piece) - 1
         while at >= 0:
-            ids.append(last[at])
+            ids.append(last[at].to_bytes(4, "little"))
             at -= sizes[at]
-        return tuple(ids[::-1])
+        return b"".join(ids[::-1])
 
-    def _pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
-        return self.rules.pre_tokenizer.pre_tokenize_str(text) if text else []
-
-    def _plain(self, text: str) -> list[int]:
-        return [i for piece, _ in self._pieces(self.rules.normalizer.normalize_str(text)) for i in self.piece_ids(piece)]
+    def _plain(self, text: str) -> bytes:
+        pieces = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text)) if text else []
+        return b"".join([self.piece_ids(piece) for piece, _ in pieces])
 
     def __missing__(self, word: bytes) -> bytes:
         text, at, ids = word.decode(), 0, []
         for found in self.added_pattern.finditer(text):
-            ids += [*self._plain(text[at:found.start()]), self.added[found.group()]]
+            ids += [self._plain(text[at:found.start()]), self.added[found.group()].to_bytes(4, "little")]
             at = found.end()
-        return np.array(ids + self._plain(text[at:]), "<u4").tobytes()
+        return b"".join(ids) + self._plain(text[at:])
 
     def learn(self, words: set[bytes]) -> None:
-        """Remember the ids of new words. The rules run over many words at a time, as calls cost more than the words."""
-        short = [w for w in words if len(w) <= CACHED_BYTES]
-        self.update((w, self.older[w]) for w in short if w in self.older)
-        new = [w for w in short if w not in self]
-        texts = [w.decode() for w in new]
-        simple = [(w, t) for w, t in zip(new, texts) if t.split() == [t] and not self.added_pattern.search(t)]
-        joined = self.rules.normalizer.normalize_str(" ".join([t for _, t in simple]))
-        ids: list[list[int]] = [[] for _ in simple]
-        ends = [len(t) for t in joined.split(" ")]
-        word, end = 0, ends[0]
-        for piece, (start, _) in self._pieces(joined):
-            while start > end:
-                word += 1
-                end += 1 + ends[word]
-            ids[word] += self.piece_ids(piece)
-        flat = np.array([i for x in ids for i in x], "<u4").tobytes()
-        at = 0
-        for (w, _), x in zip(simple, ids):
-            self[w] = flat[at:at + 4 * len(x)]
-            at += 4 * len(x)
-        for w in set(new) - self.keys():
-            self[w] = self.__missing__(w)
+        """Remember the ids of new words. The rules run over all of them at a time, as calls cost more than words."""
+        known = words & self.older.keys()
+        self.update(zip(known, map(self.older.get, known)))
+        new = [w for w in words - known if len(w) <= CACHED_BYTES]
+        text = b" ".join(new).decode()
+        if self.special.search(text):
+            for word in [w for w in new if self.special.search(w.decode())]:
+                self[word] = self.__missing__(word)
+            new = [w for w in new if w not in self]
+            text = b" ".join(new).decode()
+        if new:
+            joined = self.rules.normalizer.normalize_str(text)
+            pieces, spans = zip(*self.rules.pre_tokenizer.pre_tokenize_str(joined))
+            ids = list(map(self.piece_ids, pieces))
+            starts = np.cumsum([0] + [len(w) + 1 for w in joined.split(" ")])
+            first = np.searchsorted([start for start, _ in spans], starts).tolist()
+            self.update((w, ids[a] if b - a == 1 else b"".join(ids[a:b])) for w, a, b in zip(new, first, first[1:]))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of texts that are given in UTF-8."""
@@ -184,27 +179,39 @@ class PairVocabulary(dict):
         self.learn(set().union(*split) - self.keys())
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' names with a space between them, as the library gives for files without a decoder."""
-        names = map(self.names.get, np.frombuffer(ids, "<u4").tolist())
-        return " ".join([name for name in names if name is not None])
+
+def token_names(path: str) -> dict[int, str]:
+    """The text of each id."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    return {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def decode(ids: bytes, names: dict[int, str]) -> str:
+    """The tokens' names with a space between them, as the library gives for files without a decoder."""
+    return " ".join([name for name in map(names.get, np.frombuffer(ids, "<u4").tolist()) if name is not None])
 
 
-@lru_cache(1)
-def vocabulary(path: str) -> PairVocabulary:
-    """One vocabulary per worker process, kept with its words from task to task."""
-    return PairVocabulary(path)
+# One vocabulary per worker process, kept with its words from task to task.
+vocabulary, names_of = lru_cache(1)(PairVocabulary), lru_cache(1)(token_names)
 
 
-def _by_text(batches: Iterator[pa.RecordBatch], path: str, decode: bool) -> Iterator[pa.RecordBatch]:
-    words = vocabulary(path)
-    kind = pa.string() if decode else pa.binary()
+def _by_text(batches: Iterator[pa.RecordBatch], name: str, use: Callable[[list[bytes]], list], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Batches with their last column replaced by what use makes of it, under another name."""
     for batch in batches:
         for row in range(0, len(batch), BATCH_TEXTS):
             part = batch.slice(row, BATCH_TEXTS)
             values = [x or b"" for x in part.column(part.num_columns - 1).cast(pa.binary()).to_pylist()]
-            out = pa.array([words.decode(x) for x in values] if decode else words.encode(values), kind)
-            yield pa.record_batch([*part.columns[:-1], out], names=[*part.schema.names[:-1], "text" if decode else "ids"])
+            yield pa.record_batch([*part.columns[:-1], pa.array(use(values), kind)], names=[*part.schema.names[:-1], name])
+
+
+def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    return _by_text(batches, "ids", vocabulary(path).encode, pa.binary())
+
+
+def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    names = names_of(path)
+    return _by_text(batches, "text", lambda values: [decode(x, names) for x in values], pa.string())
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,7 +221,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     blank text has no ids. Rows with a null or repeated id are encoded like any other. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(lambda b: _by_text(b, tokenizer, False), "id long, ids binary").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(lambda b: _encode(b, tokenizer), "id long, ids binary").withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -223,5 +230,5 @@ def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_c
     Null ids give an empty text, and so do numbers that the vocabulary lacks.
     """
     rows = encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids"), F.col(ids_col).alias("text"))
-    return (rows.mapInArrow(lambda b: _by_text(b, tokenizer, True), "id long, ids binary, text string")
+    return (rows.mapInArrow(lambda b: _decode(b, tokenizer), "id long, ids binary, text string")
             .withColumnRenamed("id", id_col))
