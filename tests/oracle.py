@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-TABLES = ("customers", "ticket_orders", "ticket_barcodes", "upload_lines", "last_ticket_orders", "last_ticket_barcodes")
+TABLES = ("customers", "ticket_orders", "ticket_barcodes", "upload_lines", "last_ticket_orders", "last_ticket_barcodes",
+          "venue_barcodes")
 
 
 def tables_in(data_root: str, name: str) -> str:

@@ -11,6 +11,7 @@ import pytest
 from ticketledger.plans import relational_load as rl
 from ticketledger.plans import run_changes as rc
 from ticketledger.plans import table_reports as tr
+from ticketledger.plans import ticket_history as th
 from tests.oracle import assert_same, tables_in
 
 REPORTS = [
@@ -57,6 +58,10 @@ REPORTS = [
     ("rejects_report", tr.rejects_report, tr.REJECTS_REPORT_SQL),
     ("input_changes_since_last_run", rc.input_changes_since_last_run, rc.INPUT_CHANGES_SINCE_LAST_RUN_SQL),
     ("order_lists_incremental_export", rc.order_lists_incremental_export, rc.ORDER_LISTS_INCREMENTAL_EXPORT_SQL),
+    ("tickets_by_valid_order", th.tickets_by_valid_order, th.TICKETS_BY_VALID_ORDER_SQL),
+    ("barcode_typo_candidates", th.barcode_typo_candidates, th.BARCODE_TYPO_CANDIDATES_SQL),
+    ("issuance_anomalies", th.issuance_anomalies, th.ISSUANCE_ANOMALIES_SQL),
+    ("ticket_totals_with_subtotals", th.ticket_totals_with_subtotals, th.TICKET_TOTALS_WITH_SUBTOTALS_SQL),
     ("relational_tables_load", rl.relational_tables_load, rl.RELATIONAL_TABLES_LOAD_SQL),
 ]
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from ticketledger.plans import upload_batches as ub
-from ticketledger.sources.uploads import split_fields
+from ticketledger.sources.uploads import lines_or_rejects, split_fields
 from tests import upload_bruteforce as ref
 from tests.oracle import rows_of, tables_in
 
@@ -139,3 +139,22 @@ def test_lines_that_arrive_late_run_their_batch_again(spark, scratch):
     land([(barcodes, 3, "7,1"), (barcodes, 4, "6,1")])
     again = stream_upload_batches(spark, f"{scratch}/landing", f"{scratch}/work")
     assert rows_of(again) == collections.Counter([("20260101_1", 2, 1, "[5, 6, 7]")])
+
+
+def test_unreadable_lines_are_kept_as_text(spark, case, scratch):
+    data_dir, files = case
+    want = ref.typed_or_rejected(f"{data_dir}/upload_lines.parquet")
+    assert rows_of(ub.csv_scan_with_rejects(spark, data_dir, f"{scratch}/scan")) == want
+    rejects = spark.read.parquet(f"{scratch}/scan/unreadable=true")
+    assert rejects.count() == sum(n for row, n in want.items() if row[-1] is not None) > 0
+    assert sum(want.values()) == sum(f["data_rows"] for f in files.values())
+
+
+def test_lines_with_broken_quotes_or_missing_fields(spark):
+    # Lines made up for the test.
+    lines = ["order_id,customer_id", '1,"2"', '1,"2', "3", "4,", ",5,x", "9223372036854775808,1", '"6,6",7', ' 007 ,"8 "']
+    rows = [("orders_x.csv", i, line) for i, line in enumerate(lines, 1)] + [("barcodes_y.csv", 2, "1,2")]
+    got = lines_or_rejects(spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()
+    found = {(r.file_name[0], r.line_no): r.bad_line or (r.order_id, r.customer_id) for r in got}
+    assert found == {("o", 2): (1, 2), ("o", 3): lines[2], ("o", 4): "3", ("o", 5): (4, None), ("o", 6): (None, 5),
+                     ("o", 7): lines[6], ("o", 8): lines[7], ("o", 9): (7, 8), ("b", 2): "1,2"}

@@ -141,3 +141,25 @@ def batch_duplicates(files: dict) -> collections.Counter:
             if seen[b["barcode"]] > 1:
                 out[(batch, line_no, b["barcode"], b["order_id"])] += 1
     return out
+
+
+def typed_or_rejected(path: str) -> collections.Counter:
+    """Every data line as (file, line, kind, order, customer, barcode, text if unreadable)."""
+    files: dict[str, dict[int, str]] = collections.defaultdict(dict)
+    for row in pq.read_table(path).to_pylist():
+        files[row["file_name"]][row["line_no"]] = row["line"].removesuffix("\r")
+    out = collections.Counter()
+    for name, lines in files.items():
+        kind = name.split("_")[0]
+        header = split_csv(lines.get(1, ""))
+        for number, text in lines.items():
+            if number == 1 or not text:
+                continue
+            fields, values, bad = split_csv(text), dict.fromkeys(("order_id", "customer_id", "barcode")), text.count('"') % 2 == 1
+            for column in REQUIRED[kind]:
+                at = header.index(column) if column in header else len(fields)
+                values[column], wrong = to_int(fields[at]) if at < len(fields) else (None, True)
+                bad = bad or wrong
+            row = (None, None, None, text) if bad else (*values.values(), None)
+            out[(name, number, kind, *row)] += 1
+    return out

@@ -16,6 +16,8 @@ CUSTOMERS = "customers"
 UPLOAD_LINES = "upload_lines"
 LAST_ORDERS = "last_ticket_orders"
 LAST_BARCODES = "last_ticket_barcodes"
+CONTACTS = "customer_contacts"
+VENUE_BARCODES = "venue_barcodes"
 
 SCHEMAS = {
     ORDERS: "order_id BIGINT, customer_id BIGINT, ordered_at TIMESTAMP",
@@ -23,6 +25,8 @@ SCHEMAS = {
     CUSTOMERS: "customer_id BIGINT, customer_name STRING",
     LAST_ORDERS: "order_id BIGINT, customer_id BIGINT",
     LAST_BARCODES: "barcode BIGINT, order_id BIGINT",
+    CONTACTS: "contact_id BIGINT, full_name STRING, email STRING, phone STRING, postcode STRING, born_on DATE",
+    VENUE_BARCODES: "barcode BIGINT, order_id BIGINT",
     UPLOAD_LINES: "file_name STRING, line_no INT, line STRING",
 }
 
