@@ -9,7 +9,8 @@ along the one direction that changes neither total, until one of them is decided
 
 Every group of documents runs this on its own and leaves at most two undecided.
 These meet in the next level's groups, so a source of any size ends in one small
-group, where the last two are settled as close to the word total as they allow.
+group. Settling its last two leaves a gap to the word total, as they may be large. That is the landing problem: the gap
+is closed by changing the decision on the few documents that fit it best. Where a source has very few, every choice of them is tried.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from ticketledger.llm.text_columns import word_count
 
 GROUP_DOCUMENTS = 10_000
 MAX_COPIES = 3
+# Up to so many documents, all their combinations are compared.
+FEW_DOCUMENTS = 12
 _EDGE = 1e-9
 
 
@@ -49,11 +52,8 @@ def source_targets(sized: DataFrame) -> DataFrame:
         "cap", F.coalesce(level * F.col("weight"), F.col("cap"))).alias("target"))
 
 
-def flight(size: np.ndarray, chance: np.ndarray, seed: int, land: bool) -> np.ndarray:
-    """Move chances to 0 or 1 with their sum and their sum weighted by size unchanged.
-
-    Up to two stay undecided, unless land settles them too.
-    """
+def flight(size: np.ndarray, chance: np.ndarray, seed: int) -> np.ndarray:
+    """Move chances to 0 or 1 with their sum and their sum weighted by size unchanged. Up to two stay undecided."""
     draw = np.random.Generator(np.random.PCG64(seed)).random(len(size)).tolist()
     z, p = size.astype(float).tolist(), chance.astype(float).tolist()
     turn, active = 0, []
@@ -72,20 +72,35 @@ def flight(size: np.ndarray, chance: np.ndarray, seed: int, land: bool) -> np.nd
             for k, u in zip(active, move):
                 p[k] += step * u
             active = [k for k in active if _EDGE < p[k] < 1 - _EDGE]
-    if land and active:
-        want = sum(z[k] * p[k] for k in active)
-        choices = [[(n >> j) & 1 for j in range(len(active))] for n in range(1 << len(active))]
-        best = min(choices, key=lambda s: abs(sum(z[k] * x for k, x in zip(active, s)) - want))
-        for k, x in zip(active, best):
-            p[k] = float(x)
     out = np.array(p)
     return np.where(out < 2 * _EDGE, 0.0, np.where(out > 1 - 2 * _EDGE, 1.0, out))
 
 
+def land(size: np.ndarray, chance: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Settle the last open chances, and change free decisions as long as that brings the total size closer to its target."""
+    taken = np.round(chance)
+    few = np.flatnonzero(free)
+    if len(few) <= FEW_DOCUMENTS:
+        choices = (np.arange(1 << len(few))[:, None] >> np.arange(len(few))) & 1
+        apart = np.abs((choices - chance[few]) @ size[few])
+        taken[few] = choices[np.lexsort((np.abs((choices - taken[few])).sum(axis=1), np.round(apart, 6)))[0]]
+        return taken
+    gap = float(size @ (chance - taken))
+    while True:
+        # Taking a document closes a positive gap, leaving one out a negative gap.
+        fits = np.flatnonzero(free & (taken == (gap < 0)) & (size < 2 * abs(gap)))
+        if not len(fits):
+            return taken
+        best = fits[np.argmin(np.abs(size[fits] - abs(gap)))]
+        gap += size[best] * (1 if gap < 0 else -1)
+        taken[best] = 1 - taken[best]
+
+
 def _decide(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["turn", "id"], ignore_index=True)
-    rows["chance"] = flight(rows["size"].to_numpy(), rows["chance"].to_numpy(),
-                            int(rows["turn"].iloc[0]) & (2 ** 63 - 1), bool(rows["groups"].iloc[0] == 1))
+    size, chance = rows["size"].to_numpy(), rows["chance"].to_numpy()
+    moved = flight(size, chance, int(rows["turn"].iloc[0]) & (2 ** 63 - 1))
+    rows["chance"] = land(size, moved, (chance > 0) & (chance < 1)) if rows["groups"].iloc[0] == 1 else moved
     return rows[["id", "source", "size", "chance"]]
 
 
