@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketledger.llm.tables import work_tables
+from ticketledger.llm.tables import join_decisions, work_tables
 
 PAIR = 2
 
@@ -100,7 +100,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeat an id must repeat its text; they count as one document, and each comes back. Other columns are ignored.
     """
     text = F.col("text")
-    return (docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"))
-            .join(repeated_lines(docs, id_col, text_col, min_lines, min_words), id_col, "left")
+    texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"))
+    return (join_decisions(texts, repeated_lines(docs, id_col, text_col, min_lines, min_words), id_col, "left")
             .select(id_col, line_count(text).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
                     drop_lines(text, F.col("gone")).alias("kept_text")))

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketledger.session import new_run_dir
 
+FILTER_BITS = 26
+
 
 def work_tables(spark: SparkSession, name: str) -> Callable[[DataFrame, str], DataFrame]:
     """A function that writes a DataFrame as Parquet to a fresh shared folder and reads it back.
@@ -39,3 +43,41 @@ def bounded_sample(rows: DataFrame, n: int, *key: str) -> DataFrame:
     if total > 2 * n + 1000:
         rows = rows.where(order < int(-2 ** 63 + (2 * n + 1000) / total * 2 ** 64))
     return rows.orderBy(order, *key).limit(n)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until the table has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def may_hold(keys: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A test that is true for every value of the column and false for nearly all others.
+
+    It is a bitmap of hashes, whose 8 MB are broadcast. With tens of millions of keys it gets less selective, but never larger.
+    """
+    slot = lambda value: F.pmod(F.xxhash64(value), F.lit(1 << FILTER_BITS))
+    words = (keys.select(slot(F.col(column)).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")).alias("bits")).toArrow())
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def held(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return lambda value: held(slot(value))
+
+
+def join_decisions(docs: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:
+    """docs.join(decisions, key, how) for how "left", "left_anti" or "left_semi", where most texts stay in place.
+
+    decisions is a written table that concerns few documents. Only those whose key may be among its keys are joined.
+    """
+    held = may_hold(decisions, key)(F.col(key))
+    near = docs.where(held).join(decisions, key, how)
+    return near if how == "left_semi" else near.unionByName(docs.where(~held), allowMissingColumns=True)
