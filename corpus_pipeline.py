@@ -16,7 +16,7 @@ from ticketledger.llm.jaccard_join import similar_documents
 from ticketledger.llm.line_dedup import drop_lines, line_count, repeated_lines
 from ticketledger.llm.packing import pack_documents
 from ticketledger.llm.source_mix import mix_sources
-from ticketledger.llm.tables import read_corpus, work_tables
+from ticketledger.llm.tables import free_name, join_decisions, read_corpus, work_tables
 from ticketledger.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -25,21 +25,31 @@ def _decided(spark: SparkSession, decisions: DataFrame) -> DataFrame:
     return work_tables(spark, "corpus-decisions")(decisions, "decisions")
 
 
+def _keyed(docs: DataFrame, *columns: str) -> tuple[DataFrame, str]:
+    """The documents with a hash of these columns as their key, so that rows without an id, or with a shared one, are told apart."""
+    key = free_name(docs, "row_key")
+    return docs.withColumn(key, F.xxhash64(*columns)), key
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic.
 
     Every row is judged by its own text, also those with null or repeated ids.
     """
     model = train_toxicity(docs, read_corpus(spark, data_dir, "labels"))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    toxic = _decided(spark, score_toxicity(keyed, model, "row_key").where("score >= 0.5").select("row_key"))
-    return keyed.join(toxic, "row_key", "left_anti").select(docs.columns)
+    keyed, key = _keyed(docs, "doc_id", "text")
+    toxic = _decided(spark, score_toxicity(keyed, model, key).where("score >= 0.5").select(key))
+    return join_decisions(keyed, toxic, key, "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the runs of lines that an earlier one holds; those with nothing else go."""
-    text, gone = F.col("text"), F.col("gone")
-    return (docs.join(repeated_lines(docs), "doc_id", "left")
+    """Documents without the runs of lines that an earlier one holds; those with nothing else go.
+
+    Rows without an id keep all their lines. Rows that repeat an id must repeat its text; each loses the same lines.
+    """
+    places = free_name(docs, "gone")
+    text, gone = F.col("text"), F.col(places)
+    return (join_decisions(docs, repeated_lines(docs).withColumnRenamed("gone", places), "doc_id", "left")
             .where(gone.isNull() | (F.size(gone) < line_count(text)))
             .withColumn("text", drop_lines(text, gone))
             .withColumn("n_chars", F.when(gone.isNull(), F.col("n_chars")).otherwise(F.length("text")))
@@ -52,22 +62,26 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Documents without an id come after all others (ids are below 2^62). Of rows that repeat both id and text
     one stays. Different texts must not share an id: they would stay or go together.
     """
+    row_id = free_name(docs, "row_id")
     from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("row_id", F.coalesce("doc_id", from_text)).withColumn("row_key", F.xxhash64("row_id", "text"))
-    copies = _decided(spark, similar_documents(keyed, "row_id").where("row_id != component_id").select("row_id"))
-    repeated = _decided(spark, keyed.groupBy("row_key").count().where("count > 1").select("row_key"))
-    # Only repeated rows are grouped, so the other texts needn't move.
-    single = keyed.join(repeated, "row_key", "left_anti")
-    firsts = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return single.unionByName(firsts).join(copies, "row_id", "left_anti").select(docs.columns)
+    keyed, key = _keyed(docs.withColumn(row_id, F.coalesce("doc_id", from_text)), row_id, "text")
+    copies = _decided(spark, similar_documents(keyed, row_id).where(F.col(row_id) != F.col("component_id")).select(row_id))
+    repeated = _decided(spark, keyed.groupBy(key).count().where("count > 1").select(key))
+    # Only repeated rows are grouped.
+    single = join_decisions(keyed, repeated, key, "left_anti")
+    firsts = join_decisions(keyed, repeated, key, "left_semi").dropDuplicates([key])
+    return join_decisions(single.unionByName(firsts), copies, row_id, "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them."""
-    copies = _decided(spark, mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken"))
-                      .agg(F.max("copies").cast("int").alias("copies")))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    """Documents as often as the mix of their sources takes them.
+
+    Rows that repeat id, source and text are taken alike. Rows without an id, or of different sources or texts, are decided one by one.
+    """
+    copies, copy = free_name(docs, "copies"), free_name(docs, "copy")
+    keyed, key = _keyed(docs, "doc_id", "source", "text")
+    taken = _decided(spark, mix_sources(keyed, key).where("copies > 0").select(key, F.col("copies").cast("int").alias(copies)).distinct())
+    return keyed.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
