@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketledger.functions.formatting import failed_row_text
 from ticketledger.operators import approx, joins, quality, reports, tickets
 from ticketledger.plans import reconciliation as recon
-from ticketledger.session import new_run_dir
+from ticketledger.session import new_run_dir, run_stamp
 from ticketledger.sources import tables
-from ticketledger.sources.csv_files import read_csv
+from ticketledger.sources.csv_files import output_name, read_csv, write_csv
 
 ORDER_LIST_SCHEMA = "customer_id BIGINT, order_id BIGINT, barcodes STRING"
 
@@ -552,8 +552,10 @@ def ticket_report_job_drop_duplicates(spark: SparkSession, data_dir: str, out_di
 
 
 def order_lists_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the order lists as one headed CSV data set and read it back."""
-    return _run_job(spark, data_dir, recon.REPORT, out_dir)[1]
+    """Write the order lists alone as one headed CSV data set and read it back."""
+    out_dir = out_dir or new_run_dir(spark, "order_lists_export")
+    path = write_csv(order_barcode_lists(spark, data_dir), f"{out_dir}/{output_name(tables.ORDERS, tables.BARCODES, run_stamp())}")
+    return read_csv(spark, path, ORDER_LIST_SCHEMA)
 
 
 TICKET_REPORT_JOB_SQL = ORDER_BARCODE_LISTS_SQL
