@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -104,6 +105,10 @@ class WordTokens:
         return ids, total
 
 
+# One tokenizer per worker process, kept with its words from task to task.
+word_tokens = lru_cache(1)(WordTokens)
+
+
 def cut(tokens: int, capacity: int) -> list[int]:
     """Lengths of the pieces a document of so many tokens is cut into."""
     pieces = [capacity] * (tokens // capacity)
@@ -115,7 +120,7 @@ def cut(tokens: int, capacity: int) -> list[int]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    words = WordTokens(tokenizer)
+    words = word_tokens(tokenizer)
     for batch in batches:
         ids = batch.column(0)
         for row, end, data, offsets in text_chunks(batch.column(1)):
