@@ -45,6 +45,27 @@ def test_estimates_come_near_exact_similarity(spark):
     assert abs(row.near - 1 / 3) < 0.05 and row.held == 1.0 and abs(row.both - 2 / 3) < 0.05
 
 
+def test_short_excerpts_never_count_as_missing(spark):
+    rng = random.Random(5)
+    whole = [f"v{rng.randint(0, 10**6)}" for _ in range(3000)]
+    rows = [(" ".join(whole), " ".join(whole[i:i + 6])) for i in range(0, 2000, 10)]
+    df = spark.createDataFrame(rows, "whole string, part string")
+    whole_print, part = fingerprint(F.col("whole")), fingerprint(F.col("part"))
+    held = [r[0] for r in df.select(containment(part, whole_print)).collect()]
+    assert set(held) == {None, 1.0} and held.count(1.0) > 50
+
+
+def test_merging_gives_the_fingerprint_of_both_texts(spark):
+    texts = [f"a{i} b{i} c{i} d{i} e{i}" for i in range(40)]
+    # A text of one shingle each; the exact set of both is known.
+    df = spark.createDataFrame([(x, y) for x in texts[:20] for y in texts[20:]], "x string, y string")
+    limit = -2 ** 63 + 2 ** 62
+    exact = lambda t: fingerprint(F.col(t), share=1.0)
+    for r in df.select(merged(fingerprint(F.col("x")), fingerprint(F.col("y"))).alias("got"), exact("x").alias("x"), exact("y").alias("y")).collect():
+        both = sorted(r.x + r.y)
+        assert r.got == ([h for h in both if h <= limit] or both[:1])
+
+
 def test_single_null_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert edit_fingerprints(spark.createDataFrame([], schema)).collect() == []

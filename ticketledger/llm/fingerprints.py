@@ -17,6 +17,17 @@ SHINGLE_WORDS = 5
 SHARE = 0.25
 
 
+def _limit(share: float) -> int:
+    """The largest hash that belongs to the lowest `share` of the range."""
+    return int(-2 ** 63 + share * 2 ** 64) if share < 1 else 2 ** 63 - 1
+
+
+def _lowest(hashes: Column, share: float) -> Column:
+    """The hashes up to the limit, or the lowest one if none is."""
+    return bind(F.filter(hashes, lambda x: x <= _limit(share)), lambda low: F.when(
+        (F.size(low) == 0) & (F.size(hashes) > 0), F.array(F.array_min(hashes))).otherwise(F.sort_array(F.array_distinct(low))))
+
+
 def fingerprint(text: Column, n: int = SHINGLE_WORDS, share: float = SHARE) -> Column:
     """Sorted 64-bit hashes of the text's n-word shingles that fall in the lowest `share` of the range.
 
@@ -24,24 +35,18 @@ def fingerprint(text: Column, n: int = SHINGLE_WORDS, share: float = SHARE) -> C
     one is kept, so only a text without words has an empty fingerprint. Equal
     texts have equal fingerprints.
     """
-    limit = int(-2 ** 63 + share * 2 ** 64) if share < 1 else 2 ** 63 - 1
-
     def shingles(h: Column) -> Column:
         return (F.when(F.size(h) == 0, F.array().cast("array<bigint>"))
                 .when(F.size(h) < n, F.array(F.xxhash64(h)))
                 .otherwise(F.transform(F.sequence(F.lit(0), F.size(h) - n),
                                        lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(n)]))))
 
-    def lowest(s: Column) -> Column:
-        return bind(F.filter(s, lambda x: x <= limit), lambda low: F.when(
-            (F.size(low) == 0) & (F.size(s) > 0), F.array(F.array_min(s))).otherwise(F.sort_array(F.array_distinct(low))))
-
-    return bind(bind(F.transform(word_array(text), lambda w: F.xxhash64(w)), shingles), lowest)
+    return bind(bind(F.transform(word_array(text), lambda w: F.xxhash64(w)), shingles), lambda s: _lowest(s, share))
 
 
-def merged(a: Column, b: Column) -> Column:
-    """The fingerprint of two texts together (shingles across their seam aside)."""
-    return F.sort_array(F.array_union(a, b))
+def merged(a: Column, b: Column, share: float = SHARE) -> Column:
+    """The fingerprint of two texts together (shingles across their seam aside), given the share both were made with."""
+    return bind(F.array_union(a, b), lambda both: _lowest(both, share))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -50,9 +55,14 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(union == 0, 1.0).otherwise(shared / F.greatest(union, F.lit(1)))
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of a's shingles that b holds, 0 to 1; a text without words is held by any."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.lit(1)))
+def containment(a: Column, b: Column, share: float = SHARE) -> Column:
+    """Estimated share of a's shingles that b holds, 0 to 1; a text without words is held by any.
+
+    Null, for unknown, if none of a's hashes is below the limit: a longer text doesn't keep the one
+    that stands in for them, whether it holds that shingle or not. Equal fingerprints hold each other.
+    """
+    return (F.when((F.size(a) == 0) | (a == b), 1.0)
+            .when(F.get(a, F.lit(0)) <= _limit(share), F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.lit(1))))
 
 
 def as_text(sketch: Column) -> Column:
