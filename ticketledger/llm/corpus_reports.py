@@ -42,8 +42,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repetition and symbol measures of each document, and whether the quality rules keep it."""
-    return quality_verdicts(read_corpus(spark, data_dir, "documents")).drop("kept_text")
+    """Repetition and symbol measures of each document, whether the quality rules keep it, and a digest of its text without frequent lines."""
+    judged = quality_verdicts(read_corpus(spark, data_dir, "documents"))
+    return judged.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

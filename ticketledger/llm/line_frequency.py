@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketledger.llm.tables import work_tables
+from ticketledger.llm.tables import split_by_keys, work_tables
 from ticketledger.llm.text_columns import SPACE, bind, word_array
 
 SYMBOLS = "#*$%&|<>"
@@ -97,12 +97,14 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     A null text has no words and fails. A null host counts as one without a name. A row with
     a null id is judged by the basic rules alone. Rows that repeat an id each come back, and their lines count together.
     """
-    measured = text_measures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    marks = frequent_lines(docs, id_col, text_col, host_col).select(
-        F.col(id_col).alias("id"), "frequent", _depleted(MIN_LEFT).alias("depleted"))
+    marks = work_tables(docs.sparkSession, "quality")(frequent_lines(docs, id_col, text_col, host_col).select(
+        F.col(id_col).alias("id"), "frequent", _depleted(MIN_LEFT).alias("depleted")), "marks")
+    # Only texts that may hold frequent lines move to meet the list of them.
+    near, far = split_by_keys(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), marks, "id")
+    measured = text_measures(near.join(marks, "id", "left").unionByName(far, allowMissingColumns=True))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("frequent", F.xxhash64(_even(line))))
-    return (measured.withColumn("base_failed", failed).join(marks, "id", "left")
+    return (measured.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
             .withColumn("kept_text", F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
             .drop("text", "frequent", "depleted").withColumnRenamed("id", id_col))

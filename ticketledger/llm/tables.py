@@ -73,6 +73,19 @@ def may_hold(keys: DataFrame, column: str) -> Callable[[Column], Column]:
     return lambda value: held(slot(value))
 
 
+def split_by_keys(docs: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """docs in two parts: rows whose value of the column may be among the keys, and rows whose value surely isn't.
+
+    The same bitmap as in may_hold, as a table that Spark joins by itself. It is broadcast, as it never has more than 2^20 rows.
+    """
+    slot, word, bits = F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS)), free_name(docs, "word"), free_name(docs, "bits")
+    bitmap = (keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias(word))
+              .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")).alias(bits)))
+    marked = docs.withColumn(word, F.shiftright(slot, 6)).join(F.broadcast(bitmap), word, "left")
+    held = F.coalesce(F.getbit(bits, (slot % 64).cast("int")), F.lit(0)) == 1
+    return marked.where(held).select(docs.columns), marked.where(~held).select(docs.columns)
+
+
 def join_decisions(docs: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:
     """docs.join(decisions, key, how) for how "left", "left_anti" or "left_semi", where most texts stay in place.
 
