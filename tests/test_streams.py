@@ -136,3 +136,14 @@ def test_upsert_table_compacts_and_keeps_latest_rows(spark, tmp_path):
     assert {r.k: r.v for r in table.read(spark).collect()} == expected
     assert (tmp_path / "t" / "_snapshots" / "batch_id=3").exists()
     assert (tmp_path / "t" / "_snapshots" / "batch_id=6").exists()
+
+
+def test_streams_keep_state_on_disk_and_leave_the_session_alone(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([(1, 1, None)], "barcode BIGINT, order_id BIGINT, issued_at TIMESTAMP").write.parquet(landing)
+    orders = spark.createDataFrame([(1, 10)], "order_id BIGINT, customer_id BIGINT")
+    bs.stream_barcode_status_merge(spark, landing, orders, str(tmp_path / "work"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "work/barcode_status/_checkpoint/offsets/0").read_text()
+    assert spark.conf.get(key) == before

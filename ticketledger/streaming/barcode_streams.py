@@ -2,7 +2,8 @@
 
 The source is a folder into which files of barcodes rows land (Parquet,
 the barcodes schema); files are taken in arrival order, a bounded number
-per micro-batch. Orders, where needed, are read whole as a static table and
+per micro-batch. Every micro-batch has a cost of its own, so where one write
+lands many files, files_per_trigger should take them together. Orders, where needed, are read whole as a static table and
 reduced to (order_id, customer_id, owner_copies) before the stream-static
 join, so each micro-batch joins against one row per order and owner.
 
@@ -27,7 +28,7 @@ from ticketledger.functions.formatting import failed_row_text
 from ticketledger.operators.quality import DUPLICATE_BARCODES_MESSAGE, TICKETLESS_ORDERS_MESSAGE
 from ticketledger.operators.reports import order_keys, status_label
 from ticketledger.operators.tickets import LIST_CHUNK_BITS, assemble_lists, chunk_pieces, order_owners
-from ticketledger.session import ensure_checkpoint_dir
+from ticketledger.session import ensure_checkpoint_dir, state_on_disk
 from ticketledger.sources.tables import BARCODES, SCHEMAS
 from ticketledger.streaming.upserts import UpsertTable
 
@@ -45,10 +46,11 @@ def barcode_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
             .parquet(source_dir))
 
 
-def _run(writer: DataStreamWriter, work_dir: str, name: str) -> None:
-    query = (writer.option("checkpointLocation", f"{work_dir}/{name}/_checkpoint")
-             .trigger(availableNow=True)
-             .start())
+def _run(spark: SparkSession, writer: DataStreamWriter, work_dir: str, name: str) -> None:
+    with state_on_disk(spark):
+        query = (writer.option("checkpointLocation", f"{work_dir}/{name}/_checkpoint")
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -71,7 +73,7 @@ def stream_unused_barcodes_count(spark: SparkSession, source_dir: str, work_dir:
     counts = (barcode_stream(spark, source_dir, files_per_trigger)
               .agg(F.count(F.when(F.col("order_id").isNull(), F.lit(1))).alias("unused_barcodes"))
               .select(F.lit(0).alias("_key"), "unused_barcodes"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upserting(table)), work_dir, "unused_barcodes")
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upserting(table)), work_dir, "unused_barcodes")
     current = table.read(spark).select("unused_barcodes")
     # A stream that has seen no rows yet reports zero.
     return current.unionByName(spark.createDataFrame([(0,)], UNUSED_SCHEMA)).agg(
@@ -102,7 +104,7 @@ def stream_customer_ticket_counts(spark: SparkSession, source_dir: str, orders:
                         _schema("customer_id BIGINT, total_barcodes BIGINT"))
     counts = (_tickets_stream(spark, source_dir, orders, files_per_trigger)
               .groupBy("customer_id").agg(F.sum("owner_copies").cast("bigint").alias("total_barcodes")))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upserting(table)), work_dir,
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upserting(table)), work_dir,
          "customer_ticket_counts")
     return table.read(spark)
 
@@ -133,7 +135,7 @@ def stream_order_barcode_lists(spark: SparkSession, source_dir: str, orders: Dat
               .agg(F.collect_list(F.struct("barcode", F.col("owner_copies").alias("copies"))).alias("_items")))
     render = _upserting(table, lambda batch: chunk_pieces(
         batch.withColumn("_items", F.sort_array("_items")), LIST_KEYS))
-    _run(chunks.writeStream.outputMode("update").foreachBatch(render), work_dir, "order_barcode_lists")
+    _run(spark, chunks.writeStream.outputMode("update").foreachBatch(render), work_dir, "order_barcode_lists")
     return current_order_lists(spark, work_dir)
 
 
@@ -153,7 +155,7 @@ def stream_duplicate_barcode_alerts(spark: SparkSession, source_dir: str, work_d
              .agg(F.count(F.lit(1)).alias("n_rows"), F.min("issued_at").alias("first_issued_at"),
                   F.max("issued_at").alias("last_issued_at")))
     sink = _upserting(table, lambda batch: batch.where(F.col("n_rows") >= 2))
-    _run(stats.writeStream.outputMode("update").foreachBatch(sink), work_dir, "duplicate_barcode_alerts")
+    _run(spark, stats.writeStream.outputMode("update").foreachBatch(sink), work_dir, "duplicate_barcode_alerts")
     return table.read(spark)
 
 
@@ -176,7 +178,7 @@ def stream_barcode_status_merge(spark: SparkSession, source_dir: str, orders: Da
                   F.collect_set("order_id").alias("_orders"),
                   F.max(F.col("order_id").isNull().cast("int")).alias("_has_unused")))
     sink = _upserting(status, lambda batch: _status_of(batch, known))
-    _run(stats.writeStream.outputMode("update").foreachBatch(sink), work_dir, "barcode_status")
+    _run(spark, stats.writeStream.outputMode("update").foreachBatch(sink), work_dir, "barcode_status")
     return status.read(spark)
 
 
@@ -203,7 +205,7 @@ def stream_hourly_issuance(spark: SparkSession, source_dir: str, work_dir: str,
               .groupBy(F.window("issued_at", "1 hour"))
               .agg(F.count(F.lit(1)).alias("issued"))
               .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "issued"))
-    _run(hourly.writeStream.outputMode("append").format("parquet").option("path", out), work_dir,
+    _run(spark, hourly.writeStream.outputMode("append").format("parquet").option("path", out), work_dir,
          "hourly_issuance")
     return spark.read.parquet(out)
 
@@ -246,6 +248,6 @@ def stream_rejects_report(spark: SparkSession, source_dir: str, orders: DataFram
     ticketless = (rows.where(F.col("barcode").isNull()).join(buyers, "order_id")
                   .select(F.lit(TICKETLESS_ORDERS_MESSAGE).alias("error_message"), "barcode", "order_id", "customer_id",
                           failed_row_text("order_id", "customer_id", "barcode").alias("failed_row")))
-    _run(repeated.unionByName(ticketless).select(*columns).writeStream.outputMode("append")
+    _run(spark, repeated.unionByName(ticketless).select(*columns).writeStream.outputMode("append")
          .format("parquet").option("path", out), work_dir, "rejects")
     return spark.read.parquet(out)
