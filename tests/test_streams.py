@@ -147,3 +147,18 @@ def test_streams_keep_state_on_disk_and_leave_the_session_alone(spark, tmp_path)
     bs.stream_barcode_status_merge(spark, landing, orders, str(tmp_path / "work"))
     assert "RocksDBStateStoreProvider" in (tmp_path / "work/barcode_status/_checkpoint/offsets/0").read_text()
     assert spark.conf.get(key) == before
+
+
+def test_rejects_stream_tells_a_late_first_row_from_totals(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    orders = spark.createDataFrame([(1, 10)], "order_id BIGINT, customer_id BIGINT")
+    # Made-up barcodes rows. First rows with order 0, without an order, and followed by rows without one.
+    landings = [[(1, 0), (2, None), (3, 7), (4, 5)], [(1, 9), (2, 9), (3, None), (3, None)], [(1, 4), (2, 9), (5, 1)]]
+    for rows in landings:
+        (spark.createDataFrame([(b, o, None) for b, o in rows], "barcode BIGINT, order_id BIGINT, issued_at TIMESTAMP")
+         .coalesce(1).write.mode("append").parquet(landing))
+    got = [(r.barcode, r.order_id) for r in bs.stream_rejects_report(spark, landing, orders, work).collect()]
+    want = [row for rows in landings for row in rows if row[0] < 4]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    state = "".join(p.read_text(errors="replace") for p in (tmp_path / "work/rejects/_checkpoint/offsets").glob("[0-9]*"))
+    assert "RocksDBStateStoreProvider" in state

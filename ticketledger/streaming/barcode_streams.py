@@ -15,19 +15,15 @@ and processes only files that arrived since.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from ticketledger.functions.formatting import failed_row_text
-from ticketledger.operators.quality import DUPLICATE_BARCODES_MESSAGE, TICKETLESS_ORDERS_MESSAGE
 from ticketledger.operators.reports import order_keys, status_label
+from ticketledger.operators.skew import key_counts, skew_join
 from ticketledger.operators.tickets import LIST_CHUNK_BITS, assemble_lists, chunk_pieces, order_owners
+from ticketledger.plans.reconciliation import rejected_rows
 from ticketledger.session import ensure_checkpoint_dir, state_on_disk
 from ticketledger.sources.tables import BARCODES, SCHEMAS
 from ticketledger.streaming.upserts import UpsertTable
@@ -210,22 +206,28 @@ def stream_hourly_issuance(spark: SparkSession, source_dir: str, work_dir: str,
     return spark.read.parquet(out)
 
 
-def _repeats(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A barcode's new rows once it has two or more, with its first row when the second arrives.
+REJECTS_SCHEMA = "error_message STRING, barcode BIGINT, order_id BIGINT, customer_id BIGINT, failed_row STRING"
+
+
+def _repeated_rows(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """This micro-batch's rows of barcodes that now have two or more, and first rows whose second came with it.
 
-    The state is the number of rows so far and the first row's order. Orders come
-    as text, since pandas would turn integers with nulls into inexact numbers.
+    Totals are rows, rows with an order and the exclusive or of their orders, per barcode so far. Less
+    those of the new rows, they tell how many rows came earlier and, if it was one, its order.
     """
-    seen, first = state.get if state.exists else (0, None)
-    for part in rows:
-        orders = part["order_id"].tolist()
-        if seen == 0:
-            first = orders[0]
-        if seen + len(orders) > 1:
-            new = [first, *orders] if seen == 1 else orders
-            yield pd.DataFrame({"barcode": [part["barcode"].iloc[0]] * len(new), "order_id": new}, dtype=object)
-        seen += len(orders)
-    state.update((seen, first))
+    counts = key_counts(rows, ["barcode"])
+    repeated = totals.where("n_rows > 1")
+    new = rows.groupBy("barcode").agg(*[total.alias(f"_{name}") for name, total in _totals().items()])
+    earlier = (new.join(repeated.withColumnRenamed("barcode", "_barcode"), F.col("barcode").eqNullSafe(F.col("_barcode")))
+               .where("n_rows - _n_rows = 1")
+               .select("barcode", F.when(F.col("n_orders") > F.col("_n_orders"), F.col("orders").bitwiseXOR(
+                   F.coalesce("_orders", F.lit(0)))).alias("order_id")))
+    return skew_join(rows, repeated.select("barcode"), ["barcode"], "left_semi", null_safe=True,
+                     counts=counts).unionByName(earlier)
+
+
+def _totals() -> dict[str, Column]:
+    return {"n_rows": F.count(F.lit(1)), "n_orders": F.count("order_id"), "orders": F.bit_xor("order_id")}
 
 
 def stream_rejects_report(spark: SparkSession, source_dir: str, orders: DataFrame, work_dir: str,
@@ -234,20 +236,23 @@ def stream_rejects_report(spark: SparkSession, source_dir: str, orders: DataFram
 
     These are all rows of a repeated barcode (null is one value), and each pair of a row
     without a barcode and a row of its order. Orders that no row matches yet are not reported.
+    The state store keeps three numbers per barcode. A micro-batch's rows and the totals that they
+    change are written first, then joined; a replay replaces what its micro-batch wrote.
     """
-    columns = ["error_message", "barcode", "order_id", "customer_id", "failed_row"]
-    out = f"{work_dir}/rejects"
-    rows = barcode_stream(spark, source_dir, files_per_trigger)
-    repeated = (rows.select(F.col("barcode").cast("string"), F.col("order_id").cast("string")).groupBy("barcode")
-                .applyInPandasWithState(_repeats, "barcode STRING, order_id STRING", "seen BIGINT, first STRING",
-                                        "append", GroupStateTimeout.NoTimeout)
-                .select(F.lit(DUPLICATE_BARCODES_MESSAGE).alias("error_message"), F.col("barcode").cast("bigint"),
-                        F.col("order_id").cast("bigint"), F.lit(None).cast("bigint").alias("customer_id"),
-                        failed_row_text("barcode", "order_id").alias("failed_row")))
+    out, arrived = f"{work_dir}/rejects", f"{work_dir}/rejects_arrived"
     buyers = static_side(orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id"))
-    ticketless = (rows.where(F.col("barcode").isNull()).join(buyers, "order_id")
-                  .select(F.lit(TICKETLESS_ORDERS_MESSAGE).alias("error_message"), "barcode", "order_id", "customer_id",
-                          failed_row_text("order_id", "customer_id", "barcode").alias("failed_row")))
-    _run(spark, repeated.unionByName(ticketless).select(*columns).writeStream.outputMode("append")
-         .format("parquet").option("path", out), work_dir, "rejects")
-    return spark.read.parquet(out)
+    rows = barcode_stream(spark, source_dir, files_per_trigger).select("barcode", "order_id")
+    totals = rows.groupBy("barcode").agg(*[total.alias(name) for name, total in _totals().items()])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        path = f"{arrived}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        new = written.where(F.col("n_rows").isNull()).select("barcode", "order_id")
+        repeated = _repeated_rows(new, written.where(F.col("n_rows").isNotNull()).drop("order_id"))
+        rejected_rows(repeated, new.where(F.col("barcode").isNull()).join(buyers, "order_id")).write.mode(
+            "overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    _run(spark, rows.unionByName(totals, allowMissingColumns=True).writeStream.outputMode("update").foreachBatch(append),
+         work_dir, "rejects")
+    return spark.read.schema(REJECTS_SCHEMA).parquet(f"{out}/batch_id=*")
