@@ -162,3 +162,10 @@ def test_rejects_stream_tells_a_late_first_row_from_totals(spark, tmp_path):
     assert sorted(got, key=str) == sorted(want, key=str)
     state = "".join(p.read_text(errors="replace") for p in (tmp_path / "work/rejects/_checkpoint/offsets").glob("[0-9]*"))
     assert "RocksDBStateStoreProvider" in state
+
+
+def test_small_micro_batches_are_not_broadcast(spark, tmp_path, capsys):
+    orders = spark.createDataFrame([(1, 10)], "order_id BIGINT, customer_id BIGINT")
+    bs._tickets_stream(spark, str(tmp_path), orders, 1).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -90,7 +90,8 @@ def static_side(df: DataFrame) -> DataFrame:
 def _tickets_stream(spark: SparkSession, source_dir: str, orders: DataFrame, files_per_trigger: int) -> DataFrame:
     rows = barcode_stream(spark, source_dir, files_per_trigger).where(
         F.col("order_id").isNotNull() & F.col("barcode").isNotNull())
-    return rows.join(static_side(order_owners(orders)), "order_id")
+    # Left to itself, Spark would broadcast every small micro-batch through the driver.
+    return rows.join(static_side(order_owners(orders)).hint("merge"), "order_id")
 
 
 def stream_customer_ticket_counts(spark: SparkSession, source_dir: str, orders: DataFrame, work_dir: str,
