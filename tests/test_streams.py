@@ -97,6 +97,22 @@ def test_upload_stream_runs_each_batch_once_both_files_are_in(spark, data_root,
     assert all(v == 1 for v in done.values())
 
 
+def test_upload_stream_sizes_the_steps_of_a_micro_batch_by_its_data(spark, tmp_path, monkeypatch):
+    landing, seen = str(tmp_path / "landing"), []
+    # Made-up upload lines of one batch.
+    lines = [("orders_20260101_1.csv", 1, "order_id,customer_id"), ("orders_20260101_1.csv", 2, "1,2"),
+             ("barcodes_20260101_1.csv", 1, "barcode,order_id"), ("barcodes_20260101_1.csv", 2, "3,1")]
+    spark.createDataFrame(lines, tables.SCHEMAS[tables.UPLOAD_LINES]).coalesce(1).write.parquet(landing)
+
+    def write(lines, *args, **options):
+        seen.append(lines.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return ub.write_batch_run(lines, *args, **options)
+
+    monkeypatch.setattr(us, "write_batch_run", write)
+    assert [tuple(r) for r in us.stream_upload_batches(spark, landing, str(tmp_path / "work")).collect()] == [("20260101_1", 2, 1, "[3]")]
+    assert seen == ["true"]
+
+
 def test_rejects_stream_appends_first_rows_late_and_resumes(spark, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     orders = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "order_id BIGINT, customer_id BIGINT")

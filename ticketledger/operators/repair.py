@@ -12,23 +12,19 @@ from pyspark.sql import functions as F
 
 from ticketledger.errors import TooFewBarcodesError
 from ticketledger.operators.skew import skew_join
+from ticketledger.session import saved
 
 # What a barcode's row points at, in the order in which one row is preferred to another.
 KNOWN_ORDER, UNKNOWN_ORDER, NO_ORDER = 0, 1, 2
 
 
-def _saved(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(rows: DataFrame, path: str) -> DataFrame:
     """The rows, written to path, with a column `number` that counts them from 0 without gaps.
 
     Each task numbers its own rows. Only the tasks' sizes are put in order together.
     """
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    dealt = _saved(rows.select("*", F.spark_partition_id().alias("_task"), within.alias("_within")), path)
+    dealt = saved(rows.select("*", F.spark_partition_id().alias("_task"), within.alias("_within")), path)
     earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     before = dealt.groupBy("_task").count().select("_task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     return (dealt.join(F.broadcast(before), "_task").withColumn("number", F.col("_before") + F.col("_within"))
@@ -62,9 +58,9 @@ def repair_tickets(orders: DataFrame, barcodes: DataFrame, out_dir: str) -> tupl
     known = orders.where("order_id is not null").select("order_id").distinct()
     uses = barcodes.where("barcode is not null").groupBy("barcode", "order_id").agg(F.min("issued_at").alias("issued_at"))
     kind = (F.when(F.col("order_id").isNull(), NO_ORDER).when(F.col("known").isNull(), UNKNOWN_ORDER).otherwise(KNOWN_ORDER))
-    uses = _saved(skew_join(uses, known.withColumn("known", F.lit(True)), ["order_id"], "left")
+    uses = saved(skew_join(uses, known.withColumn("known", F.lit(True)), ["order_id"], "left")
                   .select("barcode", F.struct(kind.alias("kind"), "issued_at", "order_id").alias("use")), f"{out_dir}/work/uses")
-    owners = _saved(uses.groupBy("barcode").agg(F.min("use").alias("owner"), F.count_if(F.col("use.kind") == KNOWN_ORDER).alias("n_orders")),
+    owners = saved(uses.groupBy("barcode").agg(F.min("use").alias("owner"), F.count_if(F.col("use.kind") == KNOWN_ORDER).alias("n_orders")),
                     f"{out_dir}/work/owners")
 
     shared = owners.where("n_orders > 1").select("barcode", F.col("owner.order_id").alias("keeper"))
@@ -79,10 +75,10 @@ def repair_tickets(orders: DataFrame, barcodes: DataFrame, out_dir: str) -> tupl
     if n_wanted > n_free:
         raise TooFewBarcodesError(f"{n_wanted} tickets need a free barcode, but there are only {n_free}")
 
-    given = _saved(wanted.join(free.where(F.col("number") < n_wanted), "number").drop("number"), f"{out_dir}/work/given")
+    given = saved(wanted.join(free.where(F.col("number") < n_wanted), "number").drop("number"), f"{out_dir}/work/given")
     repaired = (owners.join(given.select("barcode", F.col("order_id").alias("given")), "barcode", "left")
                 .select("barcode", F.coalesce("given", "owner.order_id").alias("order_id")))
     ascending = lambda c: F.sort_array(F.collect_list(c))
     replacements = given.groupBy("order_id").agg(ascending("withdrawn").alias("withdrawn"), F.count_if(F.col("withdrawn").isNull()).alias("missing"),
                                                  ascending("barcode").alias("new_barcodes"))
-    return replacements, _saved(repaired, f"{out_dir}/barcodes")
+    return replacements, saved(repaired, f"{out_dir}/barcodes")

@@ -41,12 +41,13 @@ def stream_upload_batches(spark: SparkSession, landing_dir: str, work_dir: str,
     stamp = run_stamp()
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        session = lines.sparkSession
         tag = F.regexp_extract("file_name", NAME_PATTERN, 2)
         (lines.withColumns({"tag": tag, "day": F.substring(tag, 1, 8), "batch_id": F.lit(batch_id).cast("bigint")})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(received_dir))
-        received = session.read.schema(RECEIVED_SCHEMA).parquet(received_dir).where(
+        # The micro-batch's own session plans without adaptive execution. What was written is read in the
+        # caller's, so that a small micro-batch doesn't start every shuffle partition of every step.
+        received = spark.read.schema(RECEIVED_SCHEMA).parquet(received_dir).where(
             (F.col("batch_id") <= batch_id) & (F.col("tag") != ""))
         # The join on the day lets Spark read only the days that this micro-batch touched.
         touched = received.where(F.col("batch_id") == batch_id).select("day", "tag").distinct()
@@ -54,7 +55,7 @@ def stream_upload_batches(spark: SparkSession, landing_dir: str, work_dir: str,
         kinds = F.count_distinct(F.regexp_extract("file_name", NAME_PATTERN, 1))
         (received.groupBy(F.col("tag").alias("batch")).agg(kinds.alias("kinds")).where("kinds = 2").select("batch")
          .write.mode("overwrite").parquet(f"{runs_dir}/batch_id={batch_id}"))
-        complete = session.read.schema("batch STRING").parquet(f"{runs_dir}/batch_id={batch_id}")
+        complete = spark.read.schema("batch STRING").parquet(f"{runs_dir}/batch_id={batch_id}")
         if not complete.isEmpty():
             ready = received.join(complete, F.col("tag") == F.col("batch"), "left_semi").select(*lines.columns)
             write_batch_run(ready, out_dir, stamp, mode="overwrite", part=f"batch_id={batch_id}")
