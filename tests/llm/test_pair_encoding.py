@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,6 +55,13 @@ def test_documents_round_trip(spark, path):
     assert [r.text for r in decode_ids(unknown, path).collect()] == ["", ""]
 
 
+def test_decoding_takes_ids_once(path):
+    # Ids of a batch are as large as its texts, so they are not passed to Python a second time.
+    batch = pa.record_batch({"id": [7], "ids": [PairVocabulary(path)[b"word"]]})
+    (out,) = pair_encoding._decode(iter([batch]), path)
+    assert out.schema.names == ["id", "ids", "text"] and out.column(1) == batch.column(1)
+
+
 def test_vocabularies_with_other_rules_are_refused(tmp_path, path):
     text = open(path, encoding="utf-8").read()
     other = tmp_path / "other.json"
