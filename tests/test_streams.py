@@ -185,3 +185,10 @@ def test_small_micro_batches_are_not_broadcast(spark, tmp_path, capsys):
     bs._tickets_stream(spark, str(tmp_path), orders, 1).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_micro_batches_neither_move_nor_sort_the_orders(spark, tmp_path, capsys):
+    orders = spark.createDataFrame([(1, 10), (2, 20)], "order_id BIGINT, customer_id BIGINT")
+    bs._tickets_stream(spark, str(tmp_path), orders, 1).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1

@@ -24,7 +24,7 @@ from ticketledger.operators.reports import order_keys, status_label
 from ticketledger.operators.skew import key_counts, skew_join
 from ticketledger.operators.tickets import LIST_CHUNK_BITS, assemble_lists, chunk_pieces, order_owners
 from ticketledger.plans.reconciliation import rejected_rows
-from ticketledger.session import ensure_checkpoint_dir, state_on_disk
+from ticketledger.session import ensure_checkpoint_dir, settings, state_on_disk
 from ticketledger.sources.tables import BARCODES, SCHEMAS
 from ticketledger.streaming.upserts import UpsertTable
 
@@ -76,22 +76,27 @@ def stream_unused_barcodes_count(spark: SparkSession, source_dir: str, work_dir:
         F.max("unused_barcodes").alias("unused_barcodes"))
 
 
-def static_side(df: DataFrame) -> DataFrame:
-    """Materialize a static table once for a stream's lifetime.
+def static_side(df: DataFrame, key: str) -> DataFrame:
+    """Materialize a static table once for a stream's lifetime, dealt out and sorted by the key that it is joined on.
 
     A stream-static join re-evaluates the static plan in every micro-batch;
     a reliable checkpoint in the shared folder computes it once and survives
-    the loss of executors.
+    the loss of executors. Spark remembers how a checkpoint is dealt out and
+    sorted, unless an adaptive plan wrote it, so a micro-batch moves and sorts
+    only its own rows.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return df.repartition(partitions, key).sortWithinPartitions(key).checkpoint()
 
 
 def _tickets_stream(spark: SparkSession, source_dir: str, orders: DataFrame, files_per_trigger: int) -> DataFrame:
     rows = barcode_stream(spark, source_dir, files_per_trigger).where(
         F.col("order_id").isNotNull() & F.col("barcode").isNotNull())
     # Left to itself, Spark would broadcast every small micro-batch through the driver.
-    return rows.join(static_side(order_owners(orders)).hint("merge"), "order_id")
+    return rows.join(static_side(order_owners(orders), "order_id").hint("merge"), "order_id")
 
 
 def stream_customer_ticket_counts(spark: SparkSession, source_dir: str, orders: DataFrame, work_dir: str,
@@ -168,7 +173,7 @@ def stream_barcode_status_merge(spark: SparkSession, source_dir: str, orders: Da
     status = UpsertTable(f"{work_dir}/barcode_status", ["barcode"],
                          _schema("barcode BIGINT, n_rows BIGINT, n_orders BIGINT, status STRING"))
     known = static_side(order_keys(orders).select(F.col("order_id").alias("_some_order"),
-                                                  F.lit(True).alias("_known")))
+                                                  F.lit(True).alias("_known")), "_some_order")
     stats = (barcode_stream(spark, source_dir, files_per_trigger).where(F.col("barcode").isNotNull())
              .groupBy("barcode")
              .agg(F.count(F.lit(1)).alias("n_rows"),
@@ -241,7 +246,7 @@ def stream_rejects_report(spark: SparkSession, source_dir: str, orders: DataFram
     change are written first, then joined; a replay replaces what its micro-batch wrote.
     """
     out, arrived = f"{work_dir}/rejects", f"{work_dir}/rejects_arrived"
-    buyers = static_side(orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id"))
+    buyers = static_side(orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id"), "order_id")
     rows = barcode_stream(spark, source_dir, files_per_trigger).select("barcode", "order_id")
     totals = rows.groupBy("barcode").agg(*[total.alias(name) for name, total in _totals().items()])
 
