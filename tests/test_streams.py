@@ -80,6 +80,25 @@ def test_hourly_issuance_drops_rows_behind_the_watermark(spark, tmp_path):
     assert all(hour != 16 for hour, _ in got)
 
 
+def test_duplicate_alerts_keep_the_totals_of_many_barcodes_together(spark, tmp_path):
+    # Made-up barcodes rows: 3,000 barcodes, some negative, every third twice; a frequent one; one without times.
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    time = F.timestamp_seconds(F.col("id") * 60)
+    first = spark.range(3000).select((F.col("id") * 7919 - 10 ** 7).alias("barcode"), time.alias("issued_at"))
+    again = first.where("(barcode + 10000000) % 3 = 0").withColumn("issued_at", F.expr("issued_at - interval 1 day"))
+    frequent = spark.range(20_000).select(F.lit(5).cast("bigint").alias("barcode"), time.alias("issued_at"))
+    timeless = spark.range(2).select(F.lit(6).cast("bigint").alias("barcode"), F.lit(None).cast("timestamp").alias("issued_at"))
+    rows = None
+    for part in (first.unionByName(frequent), again.unionByName(timeless), frequent):
+        part.withColumn("order_id", F.lit(None).cast("bigint")).write.mode("append").parquet(landing)
+        got = bs.stream_duplicate_barcode_alerts(spark, landing, work, files_per_trigger=100)
+        rows = part if rows is None else rows.unionByName(part)
+        want = rows.groupBy("barcode").agg(F.count(F.lit(1)).alias("n"), F.min("issued_at"), F.max("issued_at")).where("n > 1")
+        assert rows_of(got) == rows_of(want)
+    state = spark.read.format("statestore").load(f"{work}/duplicate_barcode_alerts/_checkpoint")
+    assert 0 < state.count() <= bs.BARCODE_GROUPS
+
+
 def test_upload_stream_runs_each_batch_once_both_files_are_in(spark, data_root, tmp_path):
     data_dir = tables_in(data_root, "sf0.001")
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")

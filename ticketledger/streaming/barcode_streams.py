@@ -15,9 +15,14 @@ and processes only files that arrived since.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from ticketledger.operators.reports import order_keys, status_label
@@ -42,8 +47,14 @@ def barcode_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
             .parquet(source_dir))
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, work_dir: str, name: str) -> None:
-    with state_on_disk(spark):
+def _run(spark: SparkSession, writer: DataStreamWriter, work_dir: str, name: str, partitions: int | None = None) -> None:
+    """Run the stream until its folder is drained.
+
+    Each partition of the state costs time in every micro-batch and reports to the driver, even when it is empty. So a stream
+    may ask for at most so many; it keeps the number that it began with.
+    """
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with state_on_disk(spark), settings(spark, {"spark.sql.shuffle.partitions": str(min(current, partitions or current))}):
         query = (writer.option("checkpointLocation", f"{work_dir}/{name}/_checkpoint")
                  .trigger(availableNow=True)
                  .start())
@@ -146,18 +157,59 @@ def current_order_lists(spark: SparkSession, work_dir: str) -> DataFrame:
     return assemble_lists(_list_chunks(work_dir).read(spark), LIST_KEYS).select(*LIST_KEYS, "barcodes")
 
 
+BARCODE_GROUPS = 1024
+ALERT_PARTITIONS = 48
+# In microseconds: stands for a missing time, later than any other, or earlier with a minus.
+NEVER = 2 ** 63 - 1
+BARCODE_TOTALS = ["barcode", "n_rows", "first_issued_at", "last_issued_at"]
+
+
+def _merged(totals: np.ndarray) -> np.ndarray:
+    """Totals with one column per barcode, in order of the barcode. The array's rows are BARCODE_TOTALS."""
+    barcode, n_rows, first, last = totals[:, np.argsort(totals[0], kind="stable")]
+    starts = np.flatnonzero(np.diff(barcode, prepend=barcode[:1] - 1))
+    return np.stack([barcode[starts], np.add.reduceat(n_rows, starts), np.minimum.reduceat(first, starts),
+                     np.maximum.reduceat(last, starts)]) if len(starts) else totals
+
+
+def _batch_totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up rows of the same barcode before they move, so that a very frequent one costs no more than others."""
+    for frame in frames:
+        yield pd.DataFrame(_merged(frame.to_numpy(np.int64).T).T, columns=BARCODE_TOTALS)
+
+
+def _repeated_barcodes(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new totals to those of the group so far, and return those of the new barcodes with two or more rows."""
+    new = _merged(np.concatenate([frame[BARCODE_TOTALS].to_numpy(np.int64).T for frame in frames], axis=1))
+    seen = np.frombuffer(state.get[0], np.int64).reshape(4, -1) if state.exists else new[:, :0]
+    totals = _merged(np.concatenate([seen, new], axis=1))
+    state.update((totals.tobytes(),))
+    changed = totals[:, np.searchsorted(totals[0], new[0])]
+    yield pd.DataFrame(changed[:, changed[1] > 1].T, columns=BARCODE_TOTALS)
+
+
 def stream_duplicate_barcode_alerts(spark: SparkSession, source_dir: str, work_dir: str,
                                     files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """An alert row per barcode as soon as a second row carries it, updated as more arrive."""
+    """An alert row per barcode as soon as a second row carries it, updated as more arrive.
+
+    The state store keeps the totals of many barcodes together, as one array for each of BARCODE_GROUPS
+    groups. Reading and writing them one by one would take most of the time.
+    """
     table = UpsertTable(f"{work_dir}/duplicate_barcode_alerts", ["barcode"],
                         _schema("barcode BIGINT, n_rows BIGINT, first_issued_at TIMESTAMP, "
                                 "last_issued_at TIMESTAMP"))
-    stats = (barcode_stream(spark, source_dir, files_per_trigger).where(F.col("barcode").isNotNull())
-             .groupBy("barcode")
-             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("issued_at").alias("first_issued_at"),
-                  F.max("issued_at").alias("last_issued_at")))
-    sink = _upserting(table, lambda batch: batch.where(F.col("n_rows") >= 2))
-    _run(spark, stats.writeStream.outputMode("update").foreachBatch(sink), work_dir, "duplicate_barcode_alerts")
+    columns = ", ".join(f"{name} BIGINT" for name in BARCODE_TOTALS)
+    issued = F.unix_micros("issued_at")
+    rows = barcode_stream(spark, source_dir, files_per_trigger).where(F.col("barcode").isNotNull()).select(
+        "barcode", F.lit(1).cast("bigint").alias("n_rows"),
+        F.coalesce(issued, F.lit(NEVER)).alias("first_issued_at"), F.coalesce(issued, F.lit(-NEVER)).alias("last_issued_at"))
+    repeated = (rows.mapInPandas(_batch_totals, columns)
+                .withColumn("barcode_group", F.pmod(F.xxhash64("barcode"), F.lit(BARCODE_GROUPS))).groupBy("barcode_group")
+                .applyInPandasWithState(_repeated_barcodes, columns, "totals BINARY", "update", GroupStateTimeout.NoTimeout))
+    time = lambda name: F.when(F.abs(name) != NEVER, F.timestamp_micros(name)).alias(name)
+    sink = _upserting(table, lambda batch: batch.select("barcode", "n_rows", time("first_issued_at"), time("last_issued_at")))
+    _run(spark, repeated.writeStream.outputMode("update").foreachBatch(sink), work_dir, "duplicate_barcode_alerts",
+         partitions=ALERT_PARTITIONS)
     return table.read(spark)
 
 
