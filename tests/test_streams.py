@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketledger.plans import table_reports as tr
 from ticketledger.plans import upload_batches as ub
+from ticketledger.session import settings
 from ticketledger.sources import tables
 from ticketledger.streaming import barcode_streams as bs
 from ticketledger.streaming import upload_stream as us
@@ -80,6 +81,24 @@ def test_hourly_issuance_drops_rows_behind_the_watermark(spark, tmp_path):
     assert all(hour != 16 for hour, _ in got)
 
 
+def _state_partitions(checkpoint):
+    return sum(p.name.isdigit() for p in (checkpoint / "state" / "0").iterdir())
+
+
+def test_counts_of_few_keys_keep_few_state_partitions(spark, tmp_path):
+    # Made-up barcodes rows.
+    landing, work = str(tmp_path / "landing"), tmp_path / "work"
+    (spark.range(100).select(F.col("id").alias("barcode"), F.lit(None).cast("bigint").alias("order_id"),
+                             F.timestamp_seconds(F.col("id") * 600).alias("issued_at")).write.parquet(landing))
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        hours = bs.stream_hourly_issuance(spark, landing, str(work), files_per_trigger=100)
+        assert bs.stream_unused_barcodes_count(spark, landing, str(work), files_per_trigger=100).first()[0] == 100
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    assert hours.count() == 15 and {r.issued for r in hours.collect()} == {6}
+    assert _state_partitions(work / "hourly_issuance" / "_checkpoint") <= bs.FEW_PARTITIONS
+    assert _state_partitions(work / "unused_barcodes" / "_checkpoint") <= bs.FEW_PARTITIONS
+
+
 def test_duplicate_alerts_keep_the_totals_of_many_barcodes_together(spark, tmp_path):
     # Made-up barcodes rows: 3,000 barcodes, some negative, every third twice; a frequent one; one without times.
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")

@@ -34,6 +34,7 @@ from ticketledger.sources.tables import BARCODES, SCHEMAS
 from ticketledger.streaming.upserts import UpsertTable
 
 FILES_PER_TRIGGER = 1
+FEW_PARTITIONS = 8
 
 
 def _schema(ddl: str) -> StructType:
@@ -80,7 +81,8 @@ def stream_unused_barcodes_count(spark: SparkSession, source_dir: str, work_dir:
     counts = (barcode_stream(spark, source_dir, files_per_trigger)
               .agg(F.count(F.when(F.col("order_id").isNull(), F.lit(1))).alias("unused_barcodes"))
               .select(F.lit(0).alias("_key"), "unused_barcodes"))
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upserting(table)), work_dir, "unused_barcodes")
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upserting(table)), work_dir, "unused_barcodes",
+         partitions=FEW_PARTITIONS)
     current = table.read(spark).select("unused_barcodes")
     # A stream that has seen no rows yet reports zero.
     return current.unionByName(spark.createDataFrame([(0,)], UNUSED_SCHEMA)).agg(
@@ -260,7 +262,7 @@ def stream_hourly_issuance(spark: SparkSession, source_dir: str, work_dir: str,
               .agg(F.count(F.lit(1)).alias("issued"))
               .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "issued"))
     _run(spark, hourly.writeStream.outputMode("append").format("parquet").option("path", out), work_dir,
-         "hourly_issuance")
+         "hourly_issuance", partitions=FEW_PARTITIONS)
     return spark.read.parquet(out)
 
 
